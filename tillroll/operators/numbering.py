@@ -138,3 +138,66 @@ def global_positions(df: DataFrame, order: list[Column], name: str) -> DataFrame
         .withColumn(name, F.col("_off") + F.col("_pos") + F.lit(1))
         .drop("_mid", "_part", "_pos", "_off")
     )
+
+
+def last_before(
+    df: DataFrame, group: list[str], key: str, value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the ``value`` of the row with the largest ``key`` below this
+    row's ``key`` in the same ``group`` that has a non-NULL ``value``.
+
+    An as-of lookup that stays balanced when one group holds a large share of
+    the rows: rows are cut into fixed ranges of ``key`` inside each group; each
+    (group, range) piece finds its own running value, and a carry from earlier
+    ranges comes from a per-(group, range) summary that has at most
+    ``MAX_BUCKETS`` rows for any one group.  ``key`` must be unique within a group.
+    """
+    keyed = _bucketed(df, key)
+    piece = group + ["_b"]
+    inside = F.last(value, ignorenulls=True).over(
+        Window.partitionBy(*piece).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    keyed = keyed.withColumn("_inside", inside)
+    summary = keyed.groupBy(*piece).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(key))).alias("_last"))
+    carry = summary.select(
+        *piece,
+        F.last("_last", ignorenulls=True)
+        .over(Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carry"),
+    )
+    return (
+        keyed.join(carry, piece, "left")
+        .withColumn(name, F.coalesce(F.col("_inside"), F.col("_carry")))
+        .drop("_b", "_inside", "_carry")
+    )
+
+
+def rank_within(
+    df: DataFrame, group: list[str], key: str, name: str, descending: bool = False
+) -> DataFrame:
+    """Add ``name`` = 1, 2, ... inside each group in ``key`` order (``key`` unique
+    within the group), balanced even when one group is very large."""
+    keyed = _bucketed(df, key)
+    piece = group + ["_b"]
+    order_key = F.col(key).desc() if descending else F.col(key).asc()
+    keyed = keyed.withColumn(
+        "_inside", F.row_number().over(Window.partitionBy(*piece).orderBy(order_key))
+    )
+    sizes = keyed.groupBy(*piece).agg(F.count(F.lit(1)).alias("_cnt"))
+    bucket_order = F.col("_b").desc() if descending else F.col("_b").asc()
+    offsets = sizes.select(
+        *piece,
+        F.coalesce(
+            F.sum("_cnt").over(
+                Window.partitionBy(*group)
+                .orderBy(bucket_order)
+                .rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0).cast("bigint"),
+        ).alias("_off"),
+    )
+    return (
+        keyed.join(offsets, piece)
+        .withColumn(name, F.col("_off") + F.col("_inside"))
+        .drop("_b", "_inside", "_off")
+    )
