@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import blank_to_null, is_blank, name_key
-from tillroll.operators.numbering import dense_ids, last_before, max_id, rank_within
+from tillroll.operators.numbering import (
+    dense_ids,
+    ensure_checkpoint_dir,
+    last_before,
+    max_id,
+    rank_within,
+)
 from tillroll.sources.requests import distinct_requests
 from tillroll.sources.tables import Tables
 
@@ -201,7 +207,9 @@ def verification_status(t: Tables) -> DataFrame:
     )
 
 
-def resolve_order_customer(t: Tables, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+def resolve_order_customer(
+    t: Tables, orders: DataFrame, id_floor: int = 0
+) -> tuple[DataFrame, DataFrame]:
     """Decide the customer of each order request as if handled one by one in id order.
 
     ``orders`` holds parsed, well-formed requests with non-empty items (one per
@@ -268,6 +276,10 @@ def resolve_order_customer(t: Tables, orders: DataFrame) -> tuple[DataFrame, Dat
         .agg(F.min("request_id").alias("_first_name"))
     )
     req = req.join(firsts_email, ["_k", "_email"], "left").join(firsts_name, "_k", "left")
+    # Later steps join the requests back to summaries of themselves; cutting the
+    # lineage here keeps the plan linear instead of doubling with every step.
+    ensure_checkpoint_dir(req.sparkSession)
+    req = req.checkpoint(eager=True)
 
     rid = F.col("request_id")
     nameless = F.col("_k").isNull()
@@ -287,14 +299,14 @@ def resolve_order_customer(t: Tables, orders: DataFrame) -> tuple[DataFrame, Dat
     )
     req = req.withColumn("_creates", creates)
 
-    base = max_id(t.customers, "customer_id")
+    base = max_id(t.customers, "customer_id", floor=id_floor)
     created = dense_ids(
         req.where("_creates").select("request_id").crossJoin(F.broadcast(base)),
         "request_id",
         F.col("_base"),
         "_new_id",
     ).drop("_base")
-    req = req.join(created, "request_id", "left")
+    req = req.join(created, "request_id", "left").checkpoint(eager=True)
 
     # The id created by the first emailed request of each (name, email).
     email_creator = (
@@ -350,8 +362,6 @@ def duplicate_customer_groups(t: Tables, max_rounds: int = 64) -> DataFrame:
     the hubs by repeated min-aggregation until no label changes.  Lineage is cut
     with a reliable checkpoint every few rounds.
     """
-    from tillroll.operators.numbering import ensure_checkpoint_dir
-
     spark = t.customers.sparkSession
     ensure_checkpoint_dir(spark)
     nodes = t.customers.select(

@@ -319,7 +319,7 @@ def strict_iso_date(c: str) -> Column:
     """Text read strictly as yyyy-MM-dd; NULL for other forms or impossible dates."""
     col = F.col(c)
     return F.when(
-        col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(col, F.lit("yyyy-MM-dd"))
+        col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(col, "yyyy-MM-dd")
     )
 
 

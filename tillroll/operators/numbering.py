@@ -108,9 +108,10 @@ def dense_ids(df: DataFrame, key: str, base: Column, name: str) -> DataFrame:
     )
 
 
-def max_id(df: DataFrame, column: str, alias: str = "_base") -> DataFrame:
-    """One-row frame holding the largest id (0 for an empty table)."""
-    return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint").alias(alias))
+def max_id(df: DataFrame, column: str, alias: str = "_base", floor: int = 0) -> DataFrame:
+    """One-row frame holding the largest id, at least ``floor`` (0 for an empty table)."""
+    top = F.greatest(F.coalesce(F.max(column), F.lit(0)), F.lit(int(floor)))
+    return df.agg(top.cast("bigint").alias(alias))
 
 
 def global_positions(df: DataFrame, order: list[Column], name: str) -> DataFrame:

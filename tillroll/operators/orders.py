@@ -18,7 +18,7 @@ from tillroll.functions.money import clamp_quantity
 from tillroll.functions.text import is_blank
 from tillroll.operators.identity import resolve_order_customer
 from tillroll.operators.members import newest_preference
-from tillroll.operators.numbering import dense_ids, max_id, prefix_offsets
+from tillroll.operators.numbering import dense_ids, ensure_checkpoint_dir, max_id, prefix_offsets
 from tillroll.operators.sales import _date, _day_start
 from tillroll.sources.requests import parse_order_requests
 from tillroll.sources.tables import Tables
@@ -152,23 +152,33 @@ def resolve_payment(t: Tables, preference_type: str = "default_pay") -> DataFram
 
 
 def order_intake(
-    t: Tables, preference_type: str = "default_pay"
+    t: Tables,
+    preference_type: str = "default_pay",
+    id_floors: dict[str, int] | None = None,
 ) -> dict[str, DataFrame]:
     """Answer a batch of raw order requests.
 
     Returns a dict of DataFrames: ``results`` (one row per request_id with its
     status), ``customers``, ``shop_orders`` and ``order_items`` (rows to append),
     and ``rejects`` (requests that placed no order, with their status).
+    ``id_floors`` gives, per table, an id that new ids must stay above even if
+    the current table holds no larger one (ids of purged rows are not reused).
     """
+    floors = id_floors or {}
+    ensure_checkpoint_dir(t.spark)
     parsed = parse_order_requests(t.order_requests)
     n_items = F.size(F.coalesce("items", F.array()))
     status0 = F.when(F.col("malformed"), F.lit("malformed")).when(
         n_items == 0, F.lit("empty_cart")
     )
-    parsed = parsed.withColumn("_status0", status0)
+    # Materialise the decoded batch and each decision stage once: every later
+    # step joins back to them, and re-deriving them would multiply the plan.
+    parsed = parsed.withColumn("_status0", status0).checkpoint(eager=True)
     carts = parsed.where(F.col("_status0").isNull())
 
-    resolution, new_customers = resolve_order_customer(t, carts)
+    resolution, new_customers = resolve_order_customer(
+        t, carts, floors.get("customers", 0)
+    )
     lines = price_order_lines(t, carts)
     per_request = lines.groupBy("request_id").agg(
         F.bool_and("priced").alias("_all_priced"),
@@ -179,22 +189,25 @@ def order_intake(
         carts.select("request_id", "received_at", "payment_method")
         .join(resolution, "request_id")
         .join(per_request, "request_id")
+        .checkpoint(eager=True)
     )
     placed_cond = (F.col("match_rule") != F.lit("verification_required")) & F.col("_all_priced")
     placed = decided.where(placed_cond)
 
-    order_base = max_id(t.shop_orders, "order_id")
+    order_base = max_id(t.shop_orders, "order_id", floor=floors.get("shop_orders", 0))
     placed = dense_ids(
         placed.crossJoin(F.broadcast(order_base)), "request_id", F.col("_base"), "order_id"
     ).drop("_base")
-    item_base = max_id(t.order_items, "order_item_id", "_item_base")
+    item_base = max_id(
+        t.order_items, "order_item_id", "_item_base", floor=floors.get("order_items", 0)
+    )
     placed = prefix_offsets(placed, "request_id", "_lines", "_line_offset").crossJoin(
         F.broadcast(item_base)
     )
     pay = choose_payment(
         t, placed.select("request_id", "customer_id", "payment_method"), preference_type
     ).select("request_id", F.col("payment_method").alias("_chosen"))
-    placed = placed.join(pay, "request_id")
+    placed = placed.join(pay, "request_id").checkpoint(eager=True)
 
     orders = placed.select(
         "order_id",

@@ -446,3 +446,7 @@ SELECT order_id, CAST(order_date AS DATE) AS order_day,
        date_sub('day', order_date, TIMESTAMP '{STANDARD_AS_OF} 00:00:00') AS elapsed_days
 FROM shop_orders
 """
+
+STREAM_DAILY_SALES_SQL = DAILY_SALES_SQL.replace(
+    "FROM shop_orders", "FROM shop_orders WHERE order_date IS NOT NULL"
+)
