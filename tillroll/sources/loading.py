@@ -34,8 +34,6 @@ def _read_checked(spark: SparkSession, root: str, name: str, fmt: str) -> DataFr
     )
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
-    else:
-        reader = reader.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
     return reader.format(fmt).load(table_path(root, name, fmt))
 
 

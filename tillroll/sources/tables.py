@@ -18,16 +18,17 @@ from tillroll.schema import ALL_TABLES
 _EXT = {"parquet": "parquet", "csv": "csv", "json": "json"}
 
 #: CSV options shared by every CSV read and write of a stored table: a header
-#: row, NULL as an unquoted empty field and '' as a quoted empty field.
+#: row and NULL written as \N, so that '' (a quoted empty field) stays ''.
 CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
     "multiLine": "true",
     "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
