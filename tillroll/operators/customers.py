@@ -368,3 +368,51 @@ SELECT customer_id,
        CASE WHEN address IS NULL OR address = '' THEN 'N/A' ELSE address END AS address_label
 FROM customers
 """
+
+
+def customer_cohorts(t: Tables) -> DataFrame:
+    """Monthly cohorts of first orders and how many of each return in later months.
+
+    A buyer is any non-NULL customer_id on a dated order.  Orders are first
+    reduced to one row per (customer, month), so the walk-in account counts
+    once per month like anyone else.
+    """
+    dated = t.shop_orders.where(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    )
+    active = dated.select(
+        "customer_id", F.trunc(F.to_date("order_date"), "month").alias("month")
+    ).distinct()
+    firsts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = firsts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (
+        active.join(firsts, "customer_id")
+        .groupBy(
+            "cohort_month",
+            F.months_between("month", "cohort_month").cast("int").alias("months_since_first"),
+        )
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+        .join(F.broadcast(sizes), "cohort_month")
+        .select(
+            "cohort_month",
+            "months_since_first",
+            "cohort_size",
+            "active_customers",
+            (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+        )
+        .orderBy("cohort_month", "months_since_first")
+    )
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH a AS (SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS month
+           FROM shop_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_id, min(month) AS cohort_month FROM a GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT f.cohort_month,
+       CAST(date_diff('month', f.cohort_month, a.month) AS INTEGER) AS months_since_first,
+       s.cohort_size, count(*) AS active_customers,
+       count(*) / s.cohort_size AS retention
+FROM a JOIN f USING (customer_id) JOIN s USING (cohort_month)
+GROUP BY f.cohort_month, 2, s.cohort_size
+"""

@@ -450,3 +450,37 @@ FROM shop_orders
 STREAM_DAILY_SALES_SQL = DAILY_SALES_SQL.replace(
     "FROM shop_orders", "FROM shop_orders WHERE order_date IS NOT NULL"
 )
+
+
+def hourly_sales_profile(t: Tables) -> DataFrame:
+    """Orders, sales and mean order per ISO weekday (1 = Monday) and hour of day."""
+    dated = t.shop_orders.where(F.col("order_date").isNotNull())
+    return (
+        dated.groupBy(
+            (F.weekday("order_date") + F.lit(1)).alias("day_of_week"),
+            F.hour("order_date").alias("hour"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            F.sum("total_amount").alias("_sum"),
+            F.count("total_amount").alias("_n"),
+        )
+        .select(
+            "day_of_week",
+            "hour",
+            "order_count",
+            F.coalesce(F.col("_sum"), _zero_money()).cast("decimal(22,2)").alias("total_sales"),
+            F.coalesce(mean_of("_sum", "_n"), F.lit(0.0)).alias("avg_order_value"),
+        )
+        .orderBy("day_of_week", "hour")
+    )
+
+
+HOURLY_SALES_PROFILE_SQL = """
+SELECT CAST(isodow(order_date) AS INTEGER) AS day_of_week,
+       CAST(hour(order_date) AS INTEGER) AS hour, count(*) AS order_count,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) AS total_sales,
+       coalesce(CAST(sum(total_amount) AS DOUBLE) / nullif(count(total_amount), 0), 0.0)
+           AS avg_order_value
+FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1, 2
+"""

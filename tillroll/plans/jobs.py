@@ -91,6 +91,10 @@ def approx_daily_active_customers(spark, tables_dir) -> DataFrame:
     return sales.approx_daily_active_customers(_t(spark, tables_dir))
 
 
+def hourly_sales_profile(spark, tables_dir) -> DataFrame:
+    return sales.hourly_sales_profile(_t(spark, tables_dir))
+
+
 def payment_methods(spark, tables_dir) -> DataFrame:
     return sales.payment_methods(_t(spark, tables_dir))
 
@@ -195,6 +199,10 @@ def customer_order_stats(spark, tables_dir) -> DataFrame:
     return customers.customer_order_stats(_t(spark, tables_dir))
 
 
+def customer_cohorts(spark, tables_dir) -> DataFrame:
+    return customers.customer_cohorts(_t(spark, tables_dir))
+
+
 def customer_name_keys(spark, tables_dir) -> DataFrame:
     return customers.customer_name_keys(_t(spark, tables_dir))
 

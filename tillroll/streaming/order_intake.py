@@ -11,6 +11,7 @@ the results already published.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.orders import order_intake
@@ -23,7 +24,16 @@ def intake_batch(spark: SparkSession, store_root: str, requests: DataFrame, comm
     store = TableStore(spark, store_root)
     if store.is_committed(commit_id):
         return None
-    seen = store.read("intake_results").select("request_id")
+    first = requests.agg(F.min("request_id")).first()[0]
+    if first is None:
+        return None
+    # Request ids arrive in order, so only results at or above this batch's
+    # smallest id can repeat it; the bound prunes older commits at the scan.
+    seen = (
+        store.read("intake_results")
+        .where(F.col("request_id") >= F.lit(first))
+        .select("request_id")
+    )
     fresh = requests.join(seen, "request_id", "left_anti").persist()
     try:
         t = store.tables().replace(order_requests=fresh)
