@@ -1,23 +1,29 @@
-"""Versioned publication of the shop tables on plain Parquet.
+"""Versioned publication of tables on plain files, without deleting anything.
 
-Plain Parquet has no multi-table transaction, so a change is published as:
+Plain Parquet (or CSV, JSON) has no multi-table transaction, so a change is
+published as:
 
-1. each table's new rows (or its full next content) written to a fresh folder
-   ``<root>/<table>/commit=<id>``, never a folder any reader uses;
+1. each table's new rows (or its full next content) written to a brand-new
+   folder ``<root>/<table>/commit=<id>.<attempt>`` that no reader uses and no
+   earlier run can have made (``errorifexists``);
 2. one small commit record per table appended to ``<root>/_commits`` *last*.
 
 Readers list only committed folders: a table's content is its segments from
 its latest ``replace`` commit onwards.  A run that stops before step 2 leaves
-the previous version current and can simply be run again; a commit id that is
-already recorded is skipped, which makes replays (for example of a streaming
-micro-batch) idempotent.  Commit records also keep the highest id ever issued
-per table, so ids of purged rows are never handed out again.
+the previous version current (its half-written folder is simply never
+listed) and can be run again; a commit id that is already recorded is
+skipped, which makes replays (for example of a streaming micro-batch)
+idempotent.  Commit records also keep the highest id ever issued per table,
+so ids of purged rows are never handed out again.  Nothing is ever removed:
+older versions stay readable.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.schema import ALL_TABLES, STORED_TABLES
-from tillroll.sources.tables import Tables
+from tillroll.sources.tables import Tables, table_path
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -37,6 +43,8 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("row_count", T.LongType()),
         T.StructField("max_id", T.LongType()),
         T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("format", T.StringType()),
+        T.StructField("schema_json", T.StringType()),
     ]
 )
 
@@ -54,11 +62,11 @@ INTAKE_RESULTS = T.StructType(
     ]
 )
 
-_EXTRA = {"intake_results": INTAKE_RESULTS}
+_KNOWN = {**ALL_TABLES, "intake_results": INTAKE_RESULTS}
 
 
-def _schema(table: str) -> T.StructType:
-    return STORED_TABLES.get(table) or _EXTRA.get(table) or ALL_TABLES[table]
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 class TableStore:
@@ -82,16 +90,25 @@ class TableStore:
             self._log_cache = sorted(rows, key=lambda r: (r.seq, r.table_name))
         return self._log_cache
 
+    def _append_records(self, records: list[tuple]) -> None:
+        self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(self.commits_path)
+        self._log_cache = None
+
     def is_committed(self, commit_id: str) -> bool:
         return any(r.commit_id == commit_id for r in self.log())
 
-    def paths(self, table: str) -> list[str]:
+    def _current(self, table: str) -> list:
         rows = [r for r in self.log() if r.table_name == table]
         start = 0
         for i, r in enumerate(rows):
             if r.mode == "replace":
                 start = i
-        return [r.path for r in rows[start:]]
+        return rows[start:]
+
+    def paths(self, table: str) -> list[str]:
+        return [r.path for r in self._current(table)]
 
     def high_water(self, table: str) -> int:
         """Largest id ever committed for ``table`` (0 when none)."""
@@ -101,19 +118,35 @@ class TableStore:
     def version(self) -> int:
         return max((r.seq for r in self.log()), default=0)
 
-    def read(self, table: str) -> DataFrame:
-        paths = self.paths(table)
-        schema = _schema(table)
-        if not paths:
+    def read(
+        self,
+        table: str,
+        options: dict[str, str] | None = None,
+        schema: T.StructType | None = None,
+    ) -> DataFrame:
+        """The table's current content (empty, with its schema, before any commit)."""
+        current = self._current(table)
+        schema = schema or _KNOWN.get(table)
+        if schema is None and current and current[-1].schema_json:
+            schema = T.StructType.fromJson(json.loads(current[-1].schema_json))
+        if not current:
+            if schema is None:
+                raise KeyError(f"table {table} has no committed version")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        fmt = current[-1].format or "parquet"
+        reader = self.spark.read.schema(schema).options(**(options or {}))
+        return reader.format(fmt).load([r.path for r in current])
 
     def tables(self) -> Tables:
         frames = {name: self.read(name) for name in STORED_TABLES}
         return Tables(self.spark, None, "parquet", frames)
 
     def commit(
-        self, commit_id: str, changes: dict[str, tuple[DataFrame, str]]
+        self,
+        commit_id: str,
+        changes: dict[str, tuple[DataFrame, str]],
+        fmt: str = "parquet",
+        options: dict[str, str] | None = None,
     ) -> dict[str, int] | None:
         """Publish ``changes`` ({table: (frame, 'append' | 'replace')}) together.
 
@@ -123,45 +156,44 @@ class TableStore:
         if self.is_committed(commit_id):
             return None
         seq = self.version() + 1
+        attempt = uuid.uuid4().hex[:12]
         records = []
         counts: dict[str, int] = {}
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         for table, (frame, mode) in changes.items():
             if mode not in ("append", "replace"):
                 raise ValueError(mode)
-            path = f"{self.root}/{table}/commit={commit_id}"
-            schema = _schema(table)
-            frame.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode(
-                "overwrite"
-            ).parquet(path)
-            written = self.spark.read.schema(schema).parquet(path)
-            key = schema.fields[0].name
-            stats = written.agg(F.count(F.lit(1)).alias("n"), F.max(key).alias("m")).first()
-            max_key = stats.m if isinstance(stats.m, int) else None
-            counts[table] = stats.n
-            records.append((commit_id, seq, table, path, mode, stats.n, max_key, now))
-        self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.commits_path)
-        self._log_cache = None
+            path = f"{self.root}/{table}/commit={commit_id}.{attempt}"
+            schema = _KNOWN.get(table, frame.schema)
+            out = frame.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+            out.write.mode("errorifexists").options(**(options or {})).format(fmt).save(path)
+            written = self.spark.read.schema(schema).options(**(options or {})).format(fmt).load(
+                path
+            )
+            key = schema.fields[0]
+            aggs = [F.count(F.lit(1)).alias("n")]
+            if isinstance(key.dataType, (T.LongType, T.IntegerType)):
+                aggs.append(F.max(key.name).alias("m"))
+            stats = written.agg(*aggs).first()
+            max_key = stats["m"] if len(stats) > 1 else None
+            counts[table] = stats["n"]
+            records.append(
+                (commit_id, seq, table, path, mode, stats["n"], max_key, _now(), fmt,
+                 schema.json())
+            )
+        self._append_records(records)
         return counts
 
 
 def adopt_tables(store: TableStore, root: str, commit_id: str = "base") -> None:
     """Record the stored tables under ``root`` as the store's first version, without copying."""
-    if store.is_committed(commit_id) or store.log():
+    if store.log():
         return
-    from tillroll.sources.tables import table_path
-
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     records = [
-        (commit_id, 1, name, table_path(root, name), "replace", None, None, now)
+        (commit_id, 1, name, table_path(root, name), "replace", None, None, _now(), "parquet",
+         STORED_TABLES[name].json())
         for name in STORED_TABLES
     ]
-    store.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-        store.commits_path
-    )
-    store._log_cache = None
+    store._append_records(records)
 
 
 def publish_tables(t: Tables, root: str, commit_id: str = "publish") -> DataFrame:
@@ -174,7 +206,11 @@ def publish_tables(t: Tables, root: str, commit_id: str = "publish") -> DataFram
     return t.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def version_stamp() -> str:
+    """A sortable, unique name for one run's version."""
+    return _now().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
 def new_run_folder(base: str, name: str) -> str:
     """A fresh, uniquely named folder path under ``base`` for one run's output."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return os.path.join(base, f"{name}-{stamp}-{os.getpid()}")
+    return os.path.join(base, f"{name}-{version_stamp()}")

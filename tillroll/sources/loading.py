@@ -3,15 +3,15 @@
 Each table is read with its declared schema (never inferred).  A row is
 rejected when a value cannot be read as its declared type (CSV and JSON keep
 the raw text in a corrupt-record column), when its first column is NULL, or
-when a required column is NULL.  Loaded rows go to ``<out>/<table>``, rejected
-rows with their reason to ``<out>/_quarantine/<table>``; the classified input
-is persisted so that it is read and parsed once for both writes.
+when a required column is NULL.  Loaded rows and rejected rows (with their
+reason) are published together, per table, into a table store at ``<out>``:
+``TableStore(spark, out).tables()`` gives later jobs the typed tables and
+``read("quarantine_<table>")`` the rejects.  The classified input is persisted
+so that it is read and parsed once for both writes.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,20 +53,27 @@ def load_shop_tables(
     spark: SparkSession, in_root: str, out_root: str, fmt: str = "parquet"
 ) -> DataFrame:
     """Load every table, write typed tables and quarantine; return per-table counts."""
+    from tillroll.plans.store import TableStore
+
+    store = TableStore(spark, out_root)
     rows = []
     for name, schema in ALL_TABLES.items():
         checked = classify(_read_checked(spark, in_root, name, fmt), name).persist()
         try:
             good = checked.where(F.col("_reason").isNull()).select(*schema.fieldNames())
             bad = checked.where(F.col("_reason").isNotNull())
-            good_path = os.path.join(out_root, name)
-            bad_path = os.path.join(out_root, "_quarantine", name)
-            good.write.mode("overwrite").parquet(good_path)
-            bad.write.mode("overwrite").parquet(bad_path)
+            counts = store.commit(
+                f"load-{name}",
+                {name: (good, "replace"), f"quarantine_{name}": (bad, "replace")},
+            )
         finally:
             checked.unpersist()
-        loaded = spark.read.parquet(good_path).count()
-        quarantined = spark.read.parquet(bad_path).count()
+        if counts is None:
+            counts = {
+                name: store.read(name).count(),
+                f"quarantine_{name}": store.read(f"quarantine_{name}").count(),
+            }
+        loaded, quarantined = counts[name], counts[f"quarantine_{name}"]
         rows.append((name, loaded + quarantined, loaded, quarantined))
     return spark.createDataFrame(
         rows, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint"

@@ -8,8 +8,9 @@ known remove or clear is dropped; a repeated seq is ignored.  The state is one
 small JSON document per cart, bounded by the cart's live contents.
 
 Every micro-batch emits the full current lines of each cart it touched (or an
-empty-cart marker) into its own ``batch_id=<n>`` folder; the current state of
-a cart is its rows in the newest batch that touched it.
+empty-cart marker) as one table-store commit named after the batch (a replay
+writes nothing); the current state of a cart is its rows in the newest batch
+that touched it.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tillroll.plans.store import TableStore
 from tillroll.schema import CART_EVENTS
 
 OUTPUT = T.StructType(
@@ -137,7 +139,10 @@ def start_cart_state_stream(
     events = reader.parquet(source_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        TableStore(spark, output_dir).commit(
+            f"batch-{batch_id}", {"cart_lines": (tagged, "append")}
+        )
 
     writer = (
         cart_state_stream(events)
@@ -152,7 +157,7 @@ def start_cart_state_stream(
 
 def read_cart_state(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current lines of every open cart from the stream's output."""
-    out = spark.read.parquet(output_dir)
+    out = TableStore(spark, output_dir).read("cart_lines")
     newest = out.groupBy("cart_id").agg(F.max("batch_id").alias("batch_id"))
     return (
         out.join(newest, ["cart_id", "batch_id"])

@@ -3,8 +3,8 @@
 A streaming aggregation on the calendar day holds one state row per day (the
 state grows with the number of days, not with orders), so late orders of any
 age still update their day.  Each micro-batch writes the complete result to
-its own ``batch_id=<n>`` folder: a replayed batch rewrites the same folder
-with the same rows, and readers take the newest batch.
+a table store as a commit named after the batch: a replayed batch finds its
+commit recorded and writes nothing, and readers see the newest commit.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import mean_of
+from tillroll.plans.store import TableStore
 from tillroll.schema import SHOP_ORDERS
 
 
@@ -54,7 +55,9 @@ def start_daily_sales_stream(
     orders = reader.parquet(source_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+        TableStore(spark, output_dir).commit(
+            f"batch-{batch_id}", {"daily_sales": (batch.coalesce(1), "replace")}
+        )
 
     writer = (
         daily_sales_state(orders)
@@ -69,6 +72,4 @@ def start_daily_sales_stream(
 
 def read_daily_sales(spark: SparkSession, output_dir: str) -> DataFrame:
     """The latest complete per-day result written by the stream."""
-    out = spark.read.parquet(output_dir)
-    latest = out.agg(F.max("batch_id").alias("batch_id"))
-    return out.join(F.broadcast(latest), "batch_id").drop("batch_id")
+    return TableStore(spark, output_dir).read("daily_sales")
