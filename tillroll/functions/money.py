@@ -29,7 +29,8 @@ def format_money(c: ColumnOrName) -> Column:
 
 def clamp_quantity(c: ColumnOrName, delta: int = 1) -> Column:
     """Step a quantity by ``delta`` and keep it within 1..99; NULL stays NULL."""
-    stepped = _col(c).cast("bigint") + F.lit(delta).cast("bigint")
-    return F.greatest(F.lit(1).cast("bigint"), F.least(F.lit(99).cast("bigint"), stepped)).cast(
-        "int"
-    )
+    # least/greatest skip NULLs, so NULL is kept explicitly.
+    q = _col(c)
+    stepped = q.cast("bigint") + F.lit(delta).cast("bigint")
+    bounded = F.greatest(F.lit(1).cast("bigint"), F.least(F.lit(99).cast("bigint"), stepped))
+    return F.when(q.isNotNull(), bounded).cast("int")

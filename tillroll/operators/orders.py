@@ -330,7 +330,9 @@ FROM order_items i JOIN products p ON i.product_id = p.product_id
 
 CLAMP_QUANTITY_SQL = """
 SELECT order_item_id,
-       CAST(greatest(1, least(99, CAST(quantity AS BIGINT) + 1)) AS INTEGER) AS new_quantity
+       CASE WHEN quantity IS NOT NULL
+            THEN CAST(greatest(1, least(99, CAST(quantity AS BIGINT) + 1)) AS INTEGER)
+       END AS new_quantity
 FROM order_items
 """
 
