@@ -257,29 +257,29 @@ def resolve_order_customer(
         .when(F.col("_phone").isNotNull(), F.lit("phone"))
         .otherwise(F.lit("none"))
     )
+    # The requests feed several lookups and summaries of themselves; they are
+    # decoded once and kept, and the lineage is cut again after each stage so
+    # the plan stays linear instead of doubling with every self-join.
+    ensure_checkpoint_dir(req.sparkSession)
+    base = req.withColumn("_case", case).checkpoint(eager=True)
     req = (
-        req.withColumn("_case", case)
-        .join(best_name, "_k", "left")
+        base.join(best_name, "_k", "left")
         .join(member_name, "_k", "left")
         .join(best_email, ["_k", "_email"], "left")
     )
 
     # First emailed request per (name, email) and first id-less request per name.
     firsts_email = (
-        req.where((F.col("_case") == "email") & F.col("_k").isNotNull())
+        base.where((F.col("_case") == "email") & F.col("_k").isNotNull())
         .groupBy("_k", "_email")
         .agg(F.min("request_id").alias("_first_email"))
     )
     firsts_name = (
-        req.where((F.col("_case") != "given") & F.col("_k").isNotNull())
+        base.where((F.col("_case") != "given") & F.col("_k").isNotNull())
         .groupBy("_k")
         .agg(F.min("request_id").alias("_first_name"))
     )
     req = req.join(firsts_email, ["_k", "_email"], "left").join(firsts_name, "_k", "left")
-    # Later steps join the requests back to summaries of themselves; cutting the
-    # lineage here keeps the plan linear instead of doubling with every step.
-    ensure_checkpoint_dir(req.sparkSession)
-    req = req.checkpoint(eager=True)
 
     rid = F.col("request_id")
     nameless = F.col("_k").isNull()
@@ -297,7 +297,7 @@ def resolve_order_customer(
         )
         .otherwise(F.lit(False))
     )
-    req = req.withColumn("_creates", creates)
+    req = req.withColumn("_creates", creates).checkpoint(eager=True)
 
     base = max_id(t.customers, "customer_id", floor=id_floor)
     created = dense_ids(
