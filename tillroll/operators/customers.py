@@ -16,6 +16,7 @@ from tillroll.functions.text import email_from_name, is_blank, name_key
 from tillroll.operators.numbering import global_positions
 from tillroll.sources.tables import Tables
 
+
 def _zero_money():
     return F.lit(0).cast("decimal(22,2)")
 
@@ -52,13 +53,19 @@ def _with_orders(t: Tables) -> DataFrame:
 
 
 def customer_report(t: Tables) -> DataFrame:
-    """Every customer with order count, spend, mean order and last order; zeros filled."""
-    return _report_columns(_with_orders(t)).drop("_raw").orderBy(
-        F.col("_order_key").desc_nulls_last(), "customer_id"
-    ).drop("_order_key")
+    """Every customer with order count, spend, mean order and last order; zeros filled.
+
+    Sorted by the spend before filling, so customers without orders come last.
+    """
+    return (
+        _report_columns(_with_orders(t))
+        .orderBy(F.col("_raw").desc_nulls_last(), "customer_id")
+        .drop("_raw")
+    )
 
 
 def _report_columns(joined: DataFrame) -> DataFrame:
+    """customer_report's columns plus ``_raw``, the unfilled sum used for ordering."""
     return joined.select(
         "customer_id",
         "customer_name",
@@ -67,7 +74,6 @@ def _report_columns(joined: DataFrame) -> DataFrame:
         F.coalesce(F.col("_sum"), _zero_money()).cast("decimal(22,2)").alias("total_spent"),
         F.coalesce(mean_of("_sum", "_n"), F.lit(0.0)).alias("avg_order_value"),
         "last_order_date",
-        F.col("_sum").alias("_order_key"),
         F.col("_sum").alias("_raw"),
     )
 
@@ -207,7 +213,7 @@ def customer_summary(t: Tables) -> DataFrame:
 
 def customer_ranking(t: Tables) -> DataFrame:
     """customer_report with rank 1..n by unfilled spend, no-spend customers last."""
-    report = _report_columns(_with_orders(t)).drop("_order_key")
+    report = _report_columns(_with_orders(t))
     ranked = global_positions(
         report, [F.col("_raw").desc_nulls_last(), F.col("customer_id").asc()], "rank"
     )

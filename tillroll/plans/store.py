@@ -141,6 +141,22 @@ class TableStore:
         frames = {name: self.read(name) for name in STORED_TABLES}
         return Tables(self.spark, None, "parquet", frames)
 
+    def register(
+        self, commit_id: str, entries: dict[str, tuple[str, str, str, T.StructType, int, int | None]]
+    ) -> bool:
+        """Publish folders already written in this run: {table: (path, mode, format,
+        schema, row_count, max_id)}.  Returns False when ``commit_id`` is recorded."""
+        if self.is_committed(commit_id):
+            return False
+        seq = self.version() + 1
+        self._append_records(
+            [
+                (commit_id, seq, table, path, mode, n, max_key, _now(), fmt, schema.json())
+                for table, (path, mode, fmt, schema, n, max_key) in entries.items()
+            ]
+        )
+        return True
+
     def commit(
         self,
         commit_id: str,

@@ -4,10 +4,10 @@ Each table is read with its declared schema (never inferred).  A row is
 rejected when a value cannot be read as its declared type (CSV and JSON keep
 the raw text in a corrupt-record column), when its first column is NULL, or
 when a required column is NULL.  Loaded rows and rejected rows (with their
-reason) are published together, per table, into a table store at ``<out>``:
+reason) are published together into a table store at ``<out>``:
 ``TableStore(spark, out).tables()`` gives later jobs the typed tables and
-``read("quarantine_<table>")`` the rejects.  The classified input is persisted
-so that it is read and parsed once for both writes.
+``read("quarantine_<table>")`` the rejects.  Each input is read, parsed and
+written exactly once.
 """
 
 from __future__ import annotations
@@ -52,29 +52,47 @@ def classify(df: DataFrame, name: str) -> DataFrame:
 def load_shop_tables(
     spark: SparkSession, in_root: str, out_root: str, fmt: str = "parquet"
 ) -> DataFrame:
-    """Load every table, write typed tables and quarantine; return per-table counts."""
-    from tillroll.plans.store import TableStore
+    """Load every table, publish typed tables and quarantine; return per-table counts.
+
+    Each table is read and classified once and written once, split by
+    ``partitionBy("load_status")``; the two partitions become the table and its
+    quarantine in the store at ``out_root``, published together at the end.
+    """
+    from tillroll.plans.store import TableStore, version_stamp
 
     store = TableStore(spark, out_root)
+    stamp = version_stamp()
+    entries = {}
     rows = []
     for name, schema in ALL_TABLES.items():
-        checked = classify(_read_checked(spark, in_root, name, fmt), name).persist()
-        try:
-            good = checked.where(F.col("_reason").isNull()).select(*schema.fieldNames())
-            bad = checked.where(F.col("_reason").isNotNull())
-            counts = store.commit(
-                f"load-{name}",
-                {name: (good, "replace"), f"quarantine_{name}": (bad, "replace")},
-            )
-        finally:
-            checked.unpersist()
-        if counts is None:
-            counts = {
-                name: store.read(name).count(),
-                f"quarantine_{name}": store.read(f"quarantine_{name}").count(),
-            }
-        loaded, quarantined = counts[name], counts[f"quarantine_{name}"]
-        rows.append((name, loaded + quarantined, loaded, quarantined))
+        checked = classify(_read_checked(spark, in_root, name, fmt), name)
+        status = F.when(F.col("_reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
+        folder = f"{store.root}/_load/{name}/commit={stamp}"
+        checked.withColumn("load_status", status).write.partitionBy("load_status").mode(
+            "errorifexists"
+        ).parquet(folder)
+        written = spark.read.parquet(folder)
+        key = schema.fields[0].name
+        stats = {
+            r.load_status: (r.n, r.m)
+            for r in written.groupBy("load_status")
+            .agg(F.count(F.lit(1)).alias("n"), F.max(key).alias("m"))
+            .collect()
+        }
+        bad_schema = written.drop("load_status").schema
+        for table, part, sch in (
+            (name, "loaded", schema),
+            (f"quarantine_{name}", "rejected", bad_schema),
+        ):
+            path = f"{folder}/load_status={part}"
+            n, m = stats.get(part, (0, None))
+            if n == 0:
+                path = f"{folder}-empty-{part}"
+                spark.createDataFrame([], sch).write.mode("errorifexists").parquet(path)
+            entries[table] = (path, "replace", "parquet", sch, n, m)
+        loaded, rejected = stats.get("loaded", (0, None))[0], stats.get("rejected", (0, None))[0]
+        rows.append((name, loaded + rejected, loaded, rejected))
+    store.register(f"load-{stamp}", entries)
     return spark.createDataFrame(
         rows, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint"
     )
