@@ -28,6 +28,7 @@ STANDARD_RANGE = ("2025-06-01", "2025-06-30")
 #: Range of the standard order listing.
 STANDARD_LISTING_RANGE = ("2025-03-01", "2025-03-31")
 
+
 def _zero_money():
     return F.lit(0).cast("decimal(22,2)")
 
