@@ -60,14 +60,15 @@ def apply_events(doc: dict, events: pd.DataFrame) -> dict:
     clear = doc.get("clear")
     removes: dict[str, int] = doc.get("removes", {})
     adds: dict[str, list[list]] = doc.get("adds", {})
-    for ev in events.itertuples(index=False):
-        seq = int(ev.seq)
-        action = ev.action
+    cols = [events[c].tolist() for c in ("seq", "action", "product_id", "quantity",
+                                          "milk_type", "ice_level")]
+    for seq, action, pid, quantity, milk, ice in zip(*cols):
+        seq = int(seq)
         if action == "clear":
             clear = seq if clear is None else max(clear, seq)
             continue
-        pid = _none(ev.product_id)
-        line = json.dumps([None if pid is None else int(pid), _none(ev.milk_type), _none(ev.ice_level)])
+        pid = _none(pid)
+        line = json.dumps([None if pid is None else int(pid), _none(milk), _none(ice)])
         if action == "remove":
             removes[line] = seq if line not in removes else max(removes[line], seq)
         elif action == "add" and pid is not None:
@@ -78,7 +79,7 @@ def apply_events(doc: dict, events: pd.DataFrame) -> dict:
                 continue
             live = adds.setdefault(line, [])
             if all(s != seq for s, _ in live):
-                qty = _none(ev.quantity)
+                qty = _none(quantity)
                 live.append([seq, None if qty is None else int(qty)])
     for line in list(adds):
         floor = max([x for x in (clear, removes.get(line)) if x is not None], default=None)
@@ -90,17 +91,30 @@ def apply_events(doc: dict, events: pd.DataFrame) -> dict:
 
 
 def current_lines(cart_id: int, doc: dict) -> pd.DataFrame:
-    rows = []
+    """The cart's live lines, or one empty-cart marker row."""
+    pids, milks, ices, qtys, firsts = [], [], [], [], []
     for line, live in doc["adds"].items():
         pid, milk, ice = json.loads(line)
-        qtys = [q for _, q in live if q is not None]
-        rows.append(
-            (cart_id, pid, milk, ice, sum(qtys) if qtys else None, min(s for s, _ in live), False)
-        )
-    if not rows:
-        rows.append((cart_id, None, None, None, None, None, True))
-    return pd.DataFrame(rows, columns=OUTPUT.fieldNames()).astype(
-        {"quantity": "Int64", "first_seq": "Int64", "product_id": "Int64"}
+        known = [q for _, q in live if q is not None]
+        pids.append(pid)
+        milks.append(milk)
+        ices.append(ice)
+        qtys.append(sum(known) if known else None)
+        firsts.append(min(s for s, _ in live))
+    empty = not pids
+    if empty:
+        pids, milks, ices, qtys, firsts = [None], [None], [None], [None], [None]
+    n = len(pids)
+    return pd.DataFrame(
+        {
+            "cart_id": pd.array([cart_id] * n, dtype="Int64"),
+            "product_id": pd.array(pids, dtype="Int64"),
+            "milk_type": pd.array(milks, dtype="string"),
+            "ice_level": pd.array(ices, dtype="string"),
+            "quantity": pd.array(qtys, dtype="Int64"),
+            "first_seq": pd.array(firsts, dtype="Int64"),
+            "is_empty": [empty] * n,
+        }
     )
 
 
