@@ -200,6 +200,24 @@ class TableStore:
         return counts
 
 
+def compact(store: TableStore, table: str, files: int | None = None) -> dict[str, int] | None:
+    """Rewrite a table's current segments as one ``replace`` version.
+
+    Appends (stream batches, intake commits) add one folder each; compaction
+    folds them into a single new folder of ``files`` parts (Spark's choice when
+    None).  Readers switch to it atomically and the old folders stay readable.
+    """
+    current = store._current(table)
+    if len(current) <= 1:
+        return None
+    frame = store.read(table)
+    if files:
+        frame = frame.repartition(files)
+    last = current[-1]
+    return store.commit(f"compact-{last.commit_id}", {table: (frame, "replace")},
+                        fmt=last.format or "parquet")
+
+
 def adopt_tables(store: TableStore, root: str, commit_id: str = "base") -> None:
     """Record the stored tables under ``root`` as the store's first version, without copying."""
     if store.log():
