@@ -19,24 +19,13 @@ from tillroll.functions.text import is_blank
 from tillroll.operators.identity import resolve_order_customer
 from tillroll.operators.members import newest_preference
 from tillroll.operators.numbering import dense_ids, ensure_checkpoint_dir, max_id, prefix_offsets
-from tillroll.operators.sales import _date, _day_start
+from tillroll.operators.sales import calendar_date, day_start
 from tillroll.sources.requests import parse_order_requests
 from tillroll.sources.tables import Tables
 
 #: Default purge cutoff: orders dated before it are removed.
 DEFAULT_PURGE_CUTOFF = "2025-02-01"
 
-INTAKE_COLUMNS = [
-    "request_id",
-    "status",
-    "customer_id",
-    "order_id",
-    "order_date",
-    "payment_method",
-    "total_amount",
-    "line_count",
-]
-
 
 def _ids_filter(df: DataFrame, ids, column: str) -> DataFrame:
     if ids is None:
@@ -306,7 +295,7 @@ def purge_orders(
     Orders with NULL dates stay; lines whose order_id is NULL or names no order
     stay; customers are untouched.
     """
-    old = F.col("order_date") < _day_start(_date(cutoff))
+    old = F.col("order_date") < day_start(calendar_date(cutoff))
     orders = t.shop_orders
     kept_orders = orders.where(~F.coalesce(old, F.lit(False)))
     gone = orders.where(old).select("order_id")

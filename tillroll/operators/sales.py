@@ -33,7 +33,8 @@ def _zero_money():
     return F.lit(0).cast("decimal(22,2)")
 
 
-def _date(value: DateLike) -> dt.date | None:
+def calendar_date(value: DateLike) -> dt.date | None:
+    """A date argument as a date; None for None or '' (no bound)."""
     if value is None or value == "":
         return None
     if isinstance(value, dt.datetime):
@@ -43,18 +44,19 @@ def _date(value: DateLike) -> dt.date | None:
     return dt.date.fromisoformat(value)
 
 
-def _day_start(day: dt.date) -> Column:
+def day_start(day: dt.date) -> Column:
+    """Midnight of ``day`` as a zone-less timestamp literal."""
     return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
 
 
 def date_bounds(ts: Column, start: DateLike = None, end: DateLike = None) -> Column | None:
     """Predicate for an inclusive calendar-day range on a timestamp; None without bounds."""
-    lo, hi = _date(start), _date(end)
+    lo, hi = calendar_date(start), calendar_date(end)
     cond = None
     if lo is not None:
-        cond = ts >= _day_start(lo)
+        cond = ts >= day_start(lo)
     if hi is not None:
-        upper = ts < _day_start(hi + dt.timedelta(days=1))
+        upper = ts < day_start(hi + dt.timedelta(days=1))
         cond = upper if cond is None else cond & upper
     return cond
 
@@ -67,8 +69,8 @@ def orders_in_range(orders: DataFrame, start: DateLike = None, end: DateLike = N
 
 def orders_trailing(orders: DataFrame, as_of: DateLike, days: int) -> DataFrame:
     """Orders dated on or after ``as_of - days``; no upper bound, so future orders count."""
-    first = _date(as_of) - dt.timedelta(days=days)
-    return orders.where(F.col("order_date") >= _day_start(first))
+    first = calendar_date(as_of) - dt.timedelta(days=days)
+    return orders.where(F.col("order_date") >= day_start(first))
 
 
 def _day_aggregates(orders: DataFrame) -> DataFrame:
@@ -207,7 +209,7 @@ def payment_share(t: Tables) -> DataFrame:
 
 def executive_summary(t: Tables, as_of: DateLike) -> DataFrame:
     """One row of headline figures; a single pass over orders with conditional sums."""
-    recent = F.col("order_date") >= _day_start(_date(as_of) - dt.timedelta(days=7))
+    recent = F.col("order_date") >= day_start(calendar_date(as_of) - dt.timedelta(days=7))
     orders = t.shop_orders.agg(
         F.sum("total_amount").alias("total_revenue"),
         F.count(F.lit(1)).alias("total_orders"),

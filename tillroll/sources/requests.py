@@ -45,9 +45,6 @@ _RAW_ITEMS = T.ArrayType(
     )
 )
 
-PARSED_COLUMNS = [f.name for f in ORDER_BODY.fields]
-
-
 def distinct_requests(feed: DataFrame, key: str = "request_id") -> DataFrame:
     """One row per request id; repeated deliveries are identical copies."""
     return feed.dropDuplicates([key])
@@ -106,7 +103,3 @@ def parse_order_requests(order_requests: DataFrame) -> DataFrame:
             for name, expr in fields.items()
         ],
     )
-
-
-def well_formed(parsed: DataFrame) -> DataFrame:
-    return parsed.where(~F.col("malformed"))
