@@ -208,12 +208,13 @@ def verification_status(t: Tables) -> DataFrame:
 
 
 def resolve_order_customer(
-    t: Tables, orders: DataFrame, id_floor: int = 0
+    t: Tables, orders: DataFrame, id_floor: int = 0, materialized: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Decide the customer of each order request as if handled one by one in id order.
 
     ``orders`` holds parsed, well-formed requests with non-empty items (one per
-    request_id).  Returns (resolution, new_customers): resolution has
+    request_id); pass ``materialized`` when it is already checkpointed, so it is
+    not stored a second time.  Returns (resolution, new_customers): resolution has
     request_id, customer_id and match_rule ('given', 'matched', 'created' or
     'verification_required'); new_customers are the rows to append to customers.
 
@@ -261,7 +262,9 @@ def resolve_order_customer(
     # decoded once and kept, and the lineage is cut again after each stage so
     # the plan stays linear instead of doubling with every self-join.
     ensure_checkpoint_dir(req.sparkSession)
-    base = req.withColumn("_case", case).checkpoint(eager=True)
+    base = req.withColumn("_case", case)
+    if not materialized:
+        base = base.checkpoint(eager=True)
     req = (
         base.join(best_name, "_k", "left")
         .join(member_name, "_k", "left")

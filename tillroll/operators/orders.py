@@ -166,7 +166,7 @@ def order_intake(
     carts = parsed.where(F.col("_status0").isNull())
 
     resolution, new_customers = resolve_order_customer(
-        t, carts, floors.get("customers", 0)
+        t, carts, floors.get("customers", 0), materialized=True
     )
     lines = price_order_lines(t, carts)
     per_request = lines.groupBy("request_id").agg(

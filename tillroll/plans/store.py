@@ -64,6 +64,10 @@ INTAKE_RESULTS = T.StructType(
 
 _KNOWN = {**ALL_TABLES, "intake_results": INTAKE_RESULTS}
 
+#: Tables whose first column is an id handed out by the library; their largest
+#: committed id is recorded so that ids are never reused.
+ID_TABLES = ("customers", "shop_orders", "order_items", "preferences")
+
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -185,16 +189,16 @@ class TableStore:
             written = self.spark.read.schema(schema).options(**(options or {})).format(fmt).load(
                 path
             )
-            key = schema.fields[0]
-            aggs = [F.count(F.lit(1)).alias("n")]
-            if isinstance(key.dataType, (T.LongType, T.IntegerType)):
-                aggs.append(F.max(key.name).alias("m"))
-            stats = written.agg(*aggs).first()
-            max_key = stats["m"] if len(stats) > 1 else None
-            counts[table] = stats["n"]
+            if table in ID_TABLES:
+                stats = written.agg(
+                    F.count(F.lit(1)).alias("n"), F.max(schema.fields[0].name).alias("m")
+                ).first()
+                n, max_key = stats["n"], stats["m"]
+            else:
+                n, max_key = written.count(), None
+            counts[table] = n
             records.append(
-                (commit_id, seq, table, path, mode, stats["n"], max_key, _now(), fmt,
-                 schema.json())
+                (commit_id, seq, table, path, mode, n, max_key, _now(), fmt, schema.json())
             )
         self._append_records(records)
         return counts
