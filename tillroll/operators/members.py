@@ -449,3 +449,48 @@ CREDENTIAL_HASH_SQL = """
 SELECT DISTINCT request_id, sha256(password) AS password_hash FROM signup_requests
 """
 
+
+
+def member_conversion(t: Tables) -> DataFrame:
+    """Per registration month: members registered, those who had ordered before
+    registering, and their mean whole days from first order to registration.
+
+    Orders are reduced to each customer's first order before the join, so the
+    walk-in account and other heavy buyers weigh one row each.
+    """
+    firsts = (
+        t.shop_orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min("order_date").alias("_first"))
+    )
+    regs = t.members.where(F.col("registration_date").isNotNull()).select(
+        "customer_id", "registration_date"
+    )
+    joined = regs.join(firsts, "customer_id", "left")
+    converted = F.col("_first").isNotNull() & (F.col("_first") < F.col("registration_date"))
+    days = F.when(converted, F.timestamp_diff("DAY", F.col("_first"), F.col("registration_date")))
+    return (
+        joined.groupBy(F.trunc(F.to_date("registration_date"), "month").alias("registration_month"))
+        .agg(
+            F.count(F.lit(1)).alias("members_registered"),
+            F.count_if(converted).alias("converted_after_ordering"),
+            F.avg(days).alias("avg_days_to_register"),
+        )
+        .orderBy("registration_month")
+    )
+
+
+MEMBER_CONVERSION_SQL = """
+WITH f AS (SELECT customer_id, min(order_date) AS first_order FROM shop_orders
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1),
+j AS (SELECT m.registration_date, f.first_order,
+             f.first_order IS NOT NULL AND f.first_order < m.registration_date AS converted
+      FROM members m LEFT JOIN f ON m.customer_id = f.customer_id
+      WHERE m.registration_date IS NOT NULL)
+SELECT date_trunc('month', registration_date)::DATE AS registration_month,
+       count(*) AS members_registered,
+       count(*) FILTER (WHERE converted) AS converted_after_ordering,
+       avg(CASE WHEN converted THEN date_sub('day', first_order, registration_date) END)
+           AS avg_days_to_register
+FROM j GROUP BY 1
+"""

@@ -275,6 +275,10 @@ def member_profile(spark, tables_dir) -> DataFrame:
     return members.member_profile(_t(spark, tables_dir))
 
 
+def member_conversion(spark, tables_dir) -> DataFrame:
+    return members.member_conversion(_t(spark, tables_dir))
+
+
 def preference_labels(spark, tables_dir) -> DataFrame:
     return members.preference_labels(_t(spark, tables_dir))
 
