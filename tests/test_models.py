@@ -308,3 +308,26 @@ def test_generated_data_is_seeded_and_in_range(spark, data_root):
         assert dt.datetime(2025, 9, 16, 8) <= r.order_date < dt.datetime(2025, 10, 15, 21)
         assert 8 <= r.order_date.hour <= 20
     assert len({i.order_item_id for i in items}) == len(items)
+
+
+def test_repeat_purchase_interval(tables):
+    import math
+
+    from tillroll.operators.customers import repeat_purchase_interval
+
+    got = {r.customer_id: tuple(r)[1:] for r in repeat_purchase_interval(tables).collect()}
+    by = defaultdict(list)
+    for r in tables.shop_orders.collect():
+        if r.customer_id is not None and r.order_date is not None:
+            by[r.customer_id].append(r.order_date)
+    want = {}
+    for cid, days in by.items():
+        days = sorted(days)
+        if len(days) < 2:
+            continue
+        gaps = sorted(int((b - a).total_seconds() // 86400) for a, b in zip(days, days[1:]))
+        want[cid] = (len(days), len(gaps), sum(gaps) / len(gaps), gaps[math.ceil(len(gaps) / 2) - 1])
+    assert set(got) == set(want)
+    for cid, w in want.items():
+        g = got[cid]
+        assert g[:2] == w[:2] and abs(g[2] - w[2]) < 1e-9 and g[3] == w[3]

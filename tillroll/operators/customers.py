@@ -7,13 +7,15 @@ orders), and only then joined to ``customers``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import elapsed_whole_days
 from tillroll.functions.money import mean_of
 from tillroll.functions.text import email_from_name, is_blank, name_key
-from tillroll.operators.numbering import global_positions
+from tillroll.operators.numbering import global_positions, last_before
 from tillroll.sources.tables import Tables
 
 
@@ -422,3 +424,46 @@ SELECT f.cohort_month,
 FROM a JOIN f USING (customer_id) JOIN s USING (cohort_month)
 GROUP BY f.cohort_month, 2, s.cohort_size
 """
+
+
+def repeat_purchase_interval(t: Tables, accuracy: int = 10000) -> DataFrame:
+    """Per customer with two or more dated orders: whole days between consecutive orders.
+
+    Columns: order_count, gap_count (order_count - 1), mean_gap_days and
+    median_gap_days (``percentile_approx``, the lower median).  The previous
+    order of each order comes from a range-bucketed as-of lookup rather than a
+    window over the customer, so a customer holding a large share of all orders
+    is still spread over many tasks; orders at the same instant form one row
+    with a count and contribute zero-day gaps.
+    """
+    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    stamps = (
+        t.shop_orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_id", "order_date")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_us", F.timestamp_diff("MICROSECOND", epoch, F.col("order_date")))
+    )
+    prev = last_before(stamps, ["customer_id"], "_us", "order_date", "_prev")
+    step = F.when(
+        F.col("_prev").isNotNull(), F.array(F.timestamp_diff("DAY", F.col("_prev"), F.col("order_date")))
+    ).otherwise(F.array().cast("array<bigint>"))
+    same = F.array_repeat(F.lit(0).cast("bigint"), (F.col("_n") - F.lit(1)).cast("int"))
+    gaps = prev.select(
+        "customer_id", "_n", F.explode_outer(F.concat(step, same)).alias("gap")
+    )
+    return (
+        gaps.groupBy("customer_id")
+        .agg(
+            F.count("gap").alias("gap_count"),
+            F.avg("gap").alias("mean_gap_days"),
+            F.percentile_approx("gap", 0.5, accuracy).alias("median_gap_days"),
+        )
+        .where(F.col("gap_count") > 0)
+        .select(
+            "customer_id",
+            (F.col("gap_count") + F.lit(1)).alias("order_count"),
+            "gap_count",
+            "mean_gap_days",
+            "median_gap_days",
+        )
+    )

@@ -203,6 +203,10 @@ def customer_cohorts(spark, tables_dir) -> DataFrame:
     return customers.customer_cohorts(_t(spark, tables_dir))
 
 
+def repeat_purchase_interval(spark, tables_dir) -> DataFrame:
+    return customers.repeat_purchase_interval(_t(spark, tables_dir))
+
+
 def customer_name_keys(spark, tables_dir) -> DataFrame:
     return customers.customer_name_keys(_t(spark, tables_dir))
 
