@@ -43,7 +43,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return new_run_folder(os.path.join(ensure_checkpoint_dir(spark), "runs"), name)
 
 
-def _store_from(spark: SparkSession, tables_dir: str, name: str) -> TableStore:
+def store_from_tables(spark: SparkSession, tables_dir: str, name: str) -> TableStore:
+    """A new table store for one run whose first version is the tables under ``tables_dir``."""
     store = TableStore(spark, run_folder(spark, name))
     adopt_tables(store, tables_dir)
     return store
@@ -255,7 +256,7 @@ def resolve_order_customer(spark, tables_dir) -> DataFrame:
     parsed = _parse(t.order_requests)
     carts_ = parsed.where(~F.col("malformed") & (F.size("items") > 0))
     resolution, new_customers = identity.resolve_order_customer(t, carts_)
-    store = _store_from(spark, tables_dir, "resolve_order_customer")
+    store = store_from_tables(spark, tables_dir, "resolve_order_customer")
     resolution = resolution.persist()
     store.commit("resolve", {"customers": (new_customers, "append")})
     return resolution
@@ -304,7 +305,7 @@ def register_members(spark, tables_dir) -> DataFrame:
     """Register members and publish the next customers and members tables."""
     t = _t(spark, tables_dir)
     results, new_customers, new_members = members.register_members(t, STANDARD_NOW)
-    store = _store_from(spark, tables_dir, "register_members")
+    store = store_from_tables(spark, tables_dir, "register_members")
     store.commit(
         "register",
         {"customers": (new_customers, "append"), "members": (new_members, "append")},
@@ -316,7 +317,7 @@ def append_customers(spark, tables_dir) -> DataFrame:
     """Append new-customer requests and publish the next customers table."""
     t = _t(spark, tables_dir)
     results, new_rows = members.append_customers(t)
-    store = _store_from(spark, tables_dir, "append_customers")
+    store = store_from_tables(spark, tables_dir, "append_customers")
     store.commit("append", {"customers": (new_rows, "append")})
     return results
 
@@ -325,7 +326,7 @@ def upsert_preferences(spark, tables_dir) -> DataFrame:
     """Merge preference requests; the next version is published, the old one kept."""
     t = _t(spark, tables_dir)
     nxt = members.upsert_preferences(t, t.preference_requests, STANDARD_NOW)
-    store = _store_from(spark, tables_dir, "upsert_preferences")
+    store = store_from_tables(spark, tables_dir, "upsert_preferences")
     store.commit("upsert", {"preferences": (nxt, "replace")})
     return store.read("preferences")
 
@@ -381,7 +382,7 @@ def resolve_payment(spark, tables_dir) -> DataFrame:
 
 def order_intake(spark, tables_dir) -> DataFrame:
     """Take all order requests as one batch and publish the next table versions."""
-    store = _store_from(spark, tables_dir, "order_intake")
+    store = store_from_tables(spark, tables_dir, "order_intake")
     t = _t(spark, tables_dir)
     intake_stream.intake_batch(spark, store.root, t.order_requests, "intake")
     return TableStore(spark, store.root).read("intake_results")
@@ -391,7 +392,7 @@ def purge_orders(spark, tables_dir) -> DataFrame:
     """Purge orders before the default cutoff and publish the next tables."""
     t = _t(spark, tables_dir)
     kept_orders, kept_items = orders.purge_orders(t)
-    store = _store_from(spark, tables_dir, "purge_orders")
+    store = store_from_tables(spark, tables_dir, "purge_orders")
     before = {
         "shop_orders": t.shop_orders.count(),
         "order_items": t.order_items.count(),
@@ -493,7 +494,7 @@ def stream_cart_state(spark, tables_dir) -> DataFrame:
 
 
 def stream_order_intake(spark, tables_dir) -> DataFrame:
-    store = _store_from(spark, tables_dir, "stream_order_intake")
+    store = store_from_tables(spark, tables_dir, "stream_order_intake")
     q = intake_stream.start_order_intake_stream(
         spark,
         tables_dir,
