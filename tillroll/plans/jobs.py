@@ -257,7 +257,6 @@ def resolve_order_customer(spark, tables_dir) -> DataFrame:
     carts_ = parsed.where(~F.col("malformed") & (F.size("items") > 0))
     resolution, new_customers = identity.resolve_order_customer(t, carts_)
     store = store_from_tables(spark, tables_dir, "resolve_order_customer")
-    resolution = resolution.persist()
     store.commit("resolve", {"customers": (new_customers, "append")})
     return resolution
 
