@@ -1,8 +1,8 @@
 """Dense numbering without a single-task window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task,
-and ``monotonically_increasing_id`` alone is neither dense nor repeatable.  Two
-scalable replacements:
+and ``monotonically_increasing_id`` alone is neither dense nor repeatable; a
+window over one very large group has the same problem.  The replacements:
 
 * :func:`prefix_offsets` / :func:`dense_ids` number rows by a unique numeric key.
   Rows fall into fixed value ranges of the key; each range is numbered on its
@@ -14,6 +14,11 @@ scalable replacements:
   because the order ends with a unique key), the sorted result is checkpointed
   to the cluster's checkpoint folder so that positions are fixed, and per-part
   counts (one row per shuffle partition) give the offsets.
+* :func:`rank_within` and :func:`last_before` rank rows inside groups and look
+  up the latest earlier value in a group (an as-of lookup).  Each group is cut
+  into the same fixed key ranges; ranges are handled independently and a small
+  per-(group, range) summary carries counts or values across ranges, so a group
+  holding a third of all rows is still spread over many tasks.
 """
 
 from __future__ import annotations
