@@ -90,12 +90,12 @@ def test_member_by_id_left_join(spark):
     assert got == {2: dt.date(1991, 2, 3), 4: None}
 
 
-def _checks(spark, reqs):
+def _lookups(spark, reqs):
     return FX.shop(spark, identity_checks=[(i, FX.RECEIVED, *r) for i, r in enumerate(reqs, 1)])
 
 
 def test_verification_status_cases(spark):
-    t = _checks(
+    t = _lookups(
         spark,
         [
             ("Ada Wong", "wrong@x.test", "222"),
@@ -119,7 +119,7 @@ def test_verification_status_cases(spark):
 
 
 def test_match_customer_prefers_members(spark):
-    t = _checks(spark, [("ada wong", None, None), ("Ada Wong", "ada@x.test", None),
+    t = _lookups(spark, [("ada wong", None, None), ("Ada Wong", "ada@x.test", None),
                         ("Ada Wong", "nobody@x.test", None)])
     got = {r.request_id: (r.customer_id, r.matched_by) for r in I.match_customer(t).collect()}
     assert got == {1: (2, "name"), 2: (2, "name_email"), 3: (None, "name_email")}

@@ -36,7 +36,7 @@ def _members(t: Tables) -> DataFrame:
     return t.customers.where(F.col("customer_type") == F.lit("member"))
 
 
-def _checks(t: Tables) -> DataFrame:
+def _lookups(t: Tables) -> DataFrame:
     return distinct_requests(t.identity_checks)
 
 
@@ -49,7 +49,7 @@ def _best_by(customers: DataFrame, keys: list[str]) -> DataFrame:
 
 def member_by_email(t: Tables) -> DataFrame:
     """For each lookup email, the lowest-id customer with exactly that email and a member row."""
-    reqs = _checks(t).where(~is_blank("email")).select("request_id", "email")
+    reqs = _lookups(t).where(~is_blank("email")).select("request_id", "email")
     with_member = t.customers.join(
         t.members.select("customer_id", "password_hash", "date_of_birth", "registration_date"),
         "customer_id",
@@ -97,7 +97,7 @@ def member_by_id(t: Tables, ids: list[int] | DataFrame | None = None) -> DataFra
 
 def member_candidates(t: Tables) -> DataFrame:
     """Every member whose name key equals the lookup's, position 1 for the highest id."""
-    reqs = _checks(t).select("request_id", _match_key("name").alias("_k")).where(
+    reqs = _lookups(t).select("request_id", _match_key("name").alias("_k")).where(
         F.col("_k").isNotNull()
     )
     members = _members(t).select(
@@ -116,7 +116,7 @@ def member_candidates(t: Tables) -> DataFrame:
 
 def match_customer(t: Tables) -> DataFrame:
     """Best existing customer by name key and, when given, exact email."""
-    reqs = _checks(t).select(
+    reqs = _lookups(t).select(
         "request_id",
         _match_key("name").alias("_k"),
         blank_to_null("email").alias("_email"),
@@ -167,7 +167,7 @@ def _verify(t: Tables, reqs: DataFrame) -> DataFrame:
 
 
 def _check_keys(t: Tables) -> DataFrame:
-    return _checks(t).select(
+    return _lookups(t).select(
         "request_id",
         _match_key("name").alias("_k"),
         blank_to_null("email").alias("_email"),
