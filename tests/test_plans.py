@@ -45,3 +45,26 @@ def test_scans_read_only_needed_columns(tables_small):
 def test_favorites_limit_per_customer_runs_before_the_shuffle(tables_small):
     plan = _plan(members.favorite_products(tables_small, 5))
     assert "WindowGroupLimit" in plan
+
+
+ROW_LEVEL = {
+    "customer_report": customers.customer_report,
+    "customer_analysis": customers.customer_analysis,
+    "product_performance": products.product_performance,
+    "daily_sales": lambda t: sales.daily_sales(t),
+    "favorite_products": members.favorite_products,
+    "member_profile": members.member_profile,
+    "member_candidates": identity.member_candidates,
+    "cart_state": carts.cart_state,
+    "order_history": orders.order_history,
+}
+
+
+@pytest.mark.parametrize("name", sorted(ROW_LEVEL))
+def test_single_partition_only_after_partial_aggregation(tables_small, name):
+    """Rows reach one task only as a one-row partial aggregate (e.g. key-range bounds)."""
+    lines = _plan(ROW_LEVEL[name](tables_small)).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            child = lines[i + 1]
+            assert "HashAggregate" in child and "partial_" in child, (line, child)
