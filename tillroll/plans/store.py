@@ -223,14 +223,26 @@ def compact(store: TableStore, table: str, files: int | None = None) -> dict[str
 
 
 def adopt_tables(store: TableStore, root: str, commit_id: str = "base") -> None:
-    """Record the stored tables under ``root`` as the store's first version, without copying."""
+    """Record the stored tables under ``root`` as the store's first version, without copying.
+
+    The largest id of each id table is read once (one column) and recorded, so
+    later removals of the newest rows cannot lead to ids being handed out again.
+    """
     if store.log():
         return
-    records = [
-        (commit_id, 1, name, table_path(root, name), "replace", None, None, _now(), "parquet",
-         STORED_TABLES[name].json())
-        for name in STORED_TABLES
-    ]
+    records = []
+    for name, schema in STORED_TABLES.items():
+        path = table_path(root, name)
+        max_key = None
+        if name in ID_TABLES:
+            key = schema.fields[0].name
+            max_key = (
+                store.spark.read.schema(schema).parquet(path).agg(F.max(key)).first()[0]
+            )
+        records.append(
+            (commit_id, 1, name, path, "replace", None, max_key, _now(), "parquet",
+             schema.json())
+        )
     store._append_records(records)
 
 
