@@ -127,3 +127,20 @@ def test_streamed_cart_state_matches_batch_on_odd_events(spark):
     assert [(int(r.product_id), int(r.quantity), int(r.first_seq)) for r in lines.itertuples()] == [
         (1, 2, 5)
     ]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.decimals(min_value=Decimal("0.01"), max_value=Decimal("5000"), places=2,
+                            allow_nan=False), min_size=1, max_size=40),
+       st.integers(1, 12))
+def test_equal_width_histogram(spark, values, bins):
+    from tillroll.operators.customers import equal_width_histogram
+
+    df = spark.createDataFrame([(v,) for v in values], "x decimal(22,2)")
+    got = [(r.bin, r.customers) for r in equal_width_histogram(df, "x", bins).collect()]
+    lo, hi = min(values), max(values)
+    counts = [0] * bins
+    for v in values:
+        b = bins // 2 if lo == hi else min(int((v - lo) * bins // (hi - lo)), bins - 1)
+        counts[b] += 1
+    assert got == list(enumerate(counts))
