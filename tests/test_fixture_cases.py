@@ -194,3 +194,22 @@ def test_empty_and_malformed_requests(spark):
                         {"customer_id": 1}])
     got = {r.request_id: r.status for r in O.order_intake(t)["results"].collect()}
     assert got == {1: "empty_cart", 2: "malformed", 3: "empty_cart"}
+
+
+def test_empty_inputs_give_no_rows(spark):
+    from tillroll import schema as SC
+
+    t = FX.shop(spark)
+    assert S.sales_trend_summary(t, "2030-01-01", 30).count() == 0
+    assert S.daily_sales_with_total(t, "2030-01-01", "2030-01-31").count() == 0
+    empty = t.replace(
+        shop_orders=spark.createDataFrame([], SC.SHOP_ORDERS),
+        order_items=spark.createDataFrame([], SC.ORDER_ITEMS),
+    )
+    assert S.payment_summary(empty).count() == 0
+    assert P.product_summary(empty).count() == 0
+    assert C.spend_histogram(empty).count() == 0
+    r = S.executive_summary(empty, FX.AS_OF).first()
+    assert r.total_orders == 0 and r.total_revenue is None and r.total_customers == 5
+    d = S.dashboard_today(empty, FX.AS_OF).first()
+    assert (d.today_sales, d.today_orders, d.today_avg) == (Decimal("0.00"), 0, 0.0)
