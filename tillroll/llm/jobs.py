@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.chats import format_chats
 from tillroll.llm.decontaminate import find_leaks
 from tillroll.llm.language import fit_languages, identify_languages
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.quality import QualityModel, fit_quality, score_quality
 from tillroll.llm.repeats import without_repeats
 from tillroll.llm.simhash import near_duplicates
+from tillroll.llm.topk import top_scores
 
 #: Score from which a document counts as good.
 GOOD = 0.3
@@ -85,3 +87,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("row.doc_id", "lang_pred", "score").select(
         "doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score"
     )
+
+
+def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training text of each logged conversation that no other one continues."""
+    return format_chats(table(spark, tables_dir, "conversations"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return top_scores(vectors, F.col("vec_id") % 20 == 0, k=20, scale=64)
