@@ -39,7 +39,7 @@ class VoteTable:
 
     def __init__(self, counts: dict[str, np.ndarray], languages: int):
         self.place = {key: i for i, key in enumerate(counts)}
-        table = np.array(list(counts.values()), float).reshape(-1, languages) + 0.5
+        table = np.array(list(counts.values()), float).reshape(len(counts), languages) + 0.5
         self.votes = np.log(table / np.maximum(table.sum(axis=0), 1)).astype(np.float32)
 
 
