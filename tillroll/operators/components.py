@@ -17,12 +17,19 @@ from pyspark.sql import functions as F
 from tillroll.operators.numbering import ensure_checkpoint_dir
 
 
+def _with_smallest(edges: DataFrame, smallest: DataFrame) -> DataFrame:
+    """Edges with the smallest neighbour of their ``src``.  The join has a key of its own,
+    so that Spark deals both sides anew and can split the edges of a node with very many."""
+    key = F.col("src").bitwiseXOR(F.lit(1)).alias("_key")
+    return edges.select("src", "dst", key).join(smallest.select(key, "_low"), "_key")
+
+
 def _to_smallest_neighbour(edges: DataFrame) -> DataFrame:
     """Each node's larger neighbours get linked to its smallest neighbour."""
     both = edges.union(edges.select("dst", "src")).distinct()
     smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("_low"))
     return (
-        both.join(smallest, "src")
+        _with_smallest(both, smallest)
         .where(F.col("dst") > F.col("src"))
         .select(F.col("dst").alias("src"), F.col("_low").alias("dst"))
         .distinct()
@@ -32,7 +39,7 @@ def _to_smallest_neighbour(edges: DataFrame) -> DataFrame:
 def _smaller_side_to_smallest(edges: DataFrame) -> DataFrame:
     """Each node and its smaller neighbours get linked to the smallest of them."""
     smallest = edges.groupBy("src").agg(F.min("dst").alias("_low"))
-    handed = edges.join(smallest, "src").where(F.col("dst") != F.col("_low"))
+    handed = _with_smallest(edges, smallest).where(F.col("dst") != F.col("_low"))
     return (
         handed.select(F.col("dst").alias("src"), F.col("_low").alias("dst"))
         .union(smallest.select("src", F.col("_low").alias("dst")))
