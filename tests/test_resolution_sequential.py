@@ -19,7 +19,7 @@ _UP = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
 
 
 def _key(name):
-    return None if name is None or name == "" else name.translate(_UP)
+    return None if name is None else name.translate(_UP)
 
 
 def _blank(v):
@@ -37,6 +37,9 @@ def sequential(customers, requests):
             out[rid] = (r["customer_id"], "given")
             continue
         k = _key(r["customer_name"])
+        if k is None:
+            out[rid] = (None, "name_required")
+            continue
         email = None if _blank(r["customer_email"]) else r["customer_email"]
         phone = None if _blank(r["customer_phone"]) else r["customer_phone"]
         if email is not None or phone is not None:

@@ -17,20 +17,15 @@ from tillroll.functions.text import credential_hash, email_from_name
 from tillroll.operators.numbering import dense_ids, max_id
 from tillroll.sources.tables import Tables
 
-# Name pools of the shop's demo data: 16 first names and 10 family names.
-FIRST_NAMES = [
-    "Alice", "Bob", "Carol", "David", "Emma", "Frank", "Grace", "Henry",
-    "Ivy", "Jack", "Karen", "Leo", "Mia", "Noah", "Olivia", "Paul",
-]
-LAST_NAMES = [
-    "Smith", "Johnson", "Williams", "Brown", "Jones", "Miller", "Davis", "Wilson", "Taylor", "Lee",
-]
-# Districts used as addresses, and the four payment codes.
-DISTRICTS = ["Kowloon", "Hong Kong Island", "New Territories"]
+# Invented name pools; small, so that names repeat as they do in a real shop.
+FIRST_NAMES = ["Anouk", "Bram", "Chidi", "Dilara", "Edda", "Farid", "Greta", "Hamza", "Ines", "Jonas", "Kaito", "Lumi"]
+LAST_NAMES = ["Abara", "Bergdal", "Castellan", "Dvorsky", "Eskola", "Fontane", "Grimaldo", "Hoshino"]
+DISTRICTS = ["Harbour Side", "Mill Quarter", "North Gate", "Old Town"]
 PAYMENT_CODES = ["cash", "card", "alipay", "wechat"]
 # Password and birth date given to generated members.
-MEMBER_PASSWORD = "password123"
-MEMBER_BIRTH_DATE = dt.date(1990, 1, 1)
+MEMBER_PASSWORD = "generated-member"
+MEMBER_BIRTH_DATE = dt.date(1985, 7, 3)
+DEFAULT_SEED = 1
 
 
 def draw(seed: int, row: Column, purpose: str, modulus: int | Column) -> Column:
@@ -49,7 +44,7 @@ def _pick(pool: list[str], idx: Column) -> Column:
 
 
 def generate_customers(
-    t: Tables, n: int, member_ratio: float = 0.4, seed: int = 21199517
+    t: Tables, n: int, member_ratio: float = 0.4, seed: int = DEFAULT_SEED
 ) -> tuple[DataFrame, DataFrame]:
     """``n`` new customers above the existing ids, and member rows for about 40%."""
     spark = t.spark
@@ -87,7 +82,7 @@ def generate_orders(
     n: int,
     start: str = "2025-09-16",
     end: str = "2025-10-15",
-    seed: int = 21199517,
+    seed: int = DEFAULT_SEED,
     customers: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """``n`` seeded orders priced from the active catalog, with their lines.

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import blank_to_null, is_blank, name_key
+from tillroll.operators.components import connected_components
 from tillroll.operators.numbering import (
     dense_ids,
     ensure_checkpoint_dir,
     last_before,
-    max_id,
+    last_id,
     rank_within,
 )
 from tillroll.sources.requests import distinct_requests
@@ -208,15 +209,17 @@ def verification_status(t: Tables) -> DataFrame:
 
 
 def resolve_order_customer(
-    t: Tables, orders: DataFrame, id_floor: int = 0, materialized: bool = False
+    t: Tables, orders: DataFrame, last_customer: int | None = None, materialized: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Decide the customer of each order request as if handled one by one in id order.
 
     ``orders`` holds parsed, well-formed requests with non-empty items (one per
     request_id); pass ``materialized`` when it is already checkpointed, so it is
     not stored a second time.  Returns (resolution, new_customers): resolution has
-    request_id, customer_id and match_rule ('given', 'matched', 'created' or
-    'verification_required'); new_customers are the rows to append to customers.
+    request_id, customer_id and match_rule ('given', 'matched', 'created',
+    'name_required' or 'verification_required'); new_customers are the rows to append
+    to customers.  ``last_customer`` is the last customer id given out, where known;
+    otherwise the customers are scanned for it.
 
     No loop is needed because requests only ever create 'regular' customers:
     member checks see existing customers only, an emailed request can only match
@@ -224,9 +227,11 @@ def resolve_order_customer(
     and a phone-only request matches by name alone, where any earlier creation
     with that name (an as-of lookup by request_id) outranks existing regulars.
     """
+    # Only customers with a name of this batch can match.
+    named_here = orders.where("customer_id is null").select(name_key("customer_name").alias("_k")).distinct()
     cust = t.customers.select(
         "customer_id", "customer_type", "email", name_key("name").alias("_k")
-    )
+    ).join(named_here, "_k", "left_semi")
     best_name = _best_by(cust, ["_k"]).withColumnRenamed("best_id", "_name_best")
     member_name = (
         cust.where(F.col("customer_type") == F.lit("member"))
@@ -247,13 +252,14 @@ def resolve_order_customer(
         "customer_email",
         "customer_address",
         "force_regular",
-        _match_key("customer_name").alias("_k"),
+        name_key("customer_name").alias("_k"),
         blank_to_null("customer_email").alias("_email"),
         blank_to_null("customer_phone").alias("_phone"),
     )
     given = F.col("customer_id").isNotNull()
     case = (
         F.when(given, F.lit("given"))
+        .when(F.col("_k").isNull(), F.lit("nameless"))
         .when(F.col("_email").isNotNull(), F.lit("email"))
         .when(F.col("_phone").isNotNull(), F.lit("phone"))
         .otherwise(F.lit("none"))
@@ -285,14 +291,15 @@ def resolve_order_customer(
     req = req.join(firsts_email, ["_k", "_email"], "left").join(firsts_name, "_k", "left")
 
     rid = F.col("request_id")
-    nameless = F.col("_k").isNull()
     creates = (
-        F.when(F.col("_case") == "email", nameless | (
-            F.col("_email_best").isNull() & (rid == F.col("_first_email"))
-        ))
-        .when(F.col("_case") == "phone", nameless | (
-            F.col("_name_best").isNull() & (rid == F.col("_first_name"))
-        ))
+        F.when(
+            F.col("_case") == "email",
+            F.col("_email_best").isNull() & (rid == F.col("_first_email")),
+        )
+        .when(
+            F.col("_case") == "phone",
+            F.col("_name_best").isNull() & (rid == F.col("_first_name")),
+        )
         .when(
             F.col("_case") == "none",
             ~(~F.coalesce(F.col("force_regular"), F.lit(False))
@@ -302,7 +309,7 @@ def resolve_order_customer(
     )
     req = req.withColumn("_creates", creates).checkpoint(eager=True)
 
-    base = max_id(t.customers, "customer_id", floor=id_floor)
+    base = last_id(t.customers, "customer_id", known=last_customer)
     created = dense_ids(
         req.where("_creates").select("request_id").crossJoin(F.broadcast(base)),
         "request_id",
@@ -313,13 +320,13 @@ def resolve_order_customer(
 
     # The id created by the first emailed request of each (name, email).
     email_creator = (
-        req.where((F.col("_case") == "email") & F.col("_new_id").isNotNull() & ~nameless)
+        req.where((F.col("_case") == "email") & F.col("_new_id").isNotNull())
         .select("_k", "_email", F.col("_new_id").alias("_email_created"))
     )
     req = req.join(email_creator, ["_k", "_email"], "left")
 
     # For phone-only requests: the latest customer created earlier under that name.
-    named = req.where(~nameless).select(
+    named = req.where(F.col("_k").isNotNull()).select(
         "request_id", "_k", F.col("_new_id").alias("_made")
     )
     earlier = last_before(named, ["_k"], "request_id", "_made", "_earlier").select(
@@ -338,6 +345,7 @@ def resolve_order_customer(
     )
     rule = (
         F.when(F.col("_case") == "given", F.lit("given"))
+        .when(F.col("_case") == "nameless", F.lit("name_required"))
         .when(new, F.lit("created"))
         .when(F.col("_case") == "none", F.lit("verification_required"))
         .otherwise(F.lit("matched"))
@@ -357,57 +365,29 @@ def resolve_order_customer(
     return resolved.select("request_id", "customer_id", "match_rule"), new_customers
 
 
-def duplicate_customer_groups(t: Tables, max_rounds: int = 64) -> DataFrame:
+def duplicate_customer_groups(t: Tables) -> DataFrame:
     """Connected components of customers linked by name key plus email or phone.
 
-    Links are never materialised as pairs: each (name key, email) and
-    (name key, phone) group acts as a hub, and the smallest id spreads through
-    the hubs by repeated min-aggregation until no label changes.  Lineage is cut
-    with a reliable checkpoint every few rounds.
+    Each customer is linked to the smallest id with the same name key and email,
+    and with the same name key and phone, which connects just as all pairs would.
     """
-    spark = t.customers.sparkSession
-    ensure_checkpoint_dir(spark)
-    nodes = t.customers.select(
+    rows = t.customers.select(
         "customer_id",
         name_key("name").alias("_k"),
-        blank_to_null("email").alias("_email"),
-        blank_to_null("phone").alias("_phone"),
-    )
-    nodes = nodes.withColumn("label", F.col("customer_id")).checkpoint(eager=True)
-    for round_no in range(max_rounds):
-        by_email = (
-            nodes.where(F.col("_email").isNotNull() & F.col("_k").isNotNull())
-            .groupBy("_k", "_email")
-            .agg(F.min("label").alias("_le"))
-        )
-        by_phone = (
-            nodes.where(F.col("_phone").isNotNull() & F.col("_k").isNotNull())
-            .groupBy("_k", "_phone")
-            .agg(F.min("label").alias("_lp"))
-        )
-        step = (
-            nodes.join(by_email, ["_k", "_email"], "left")
-            .join(by_phone, ["_k", "_phone"], "left")
-            .select(
-                "customer_id",
-                "_k",
-                "_email",
-                "_phone",
-                F.least("label", "_le", "_lp").alias("label"),
-                (F.least("label", "_le", "_lp") < F.col("label")).alias("_changed"),
-            )
-            .checkpoint(eager=True)
-        )
-        changed = step.where("_changed").limit(1).count()
-        nodes = step.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("duplicate groups did not settle; raise max_rounds")
-    sizes = nodes.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return nodes.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("group_id"), "group_size"
-    )
+        blank_to_null("email").alias("email"),
+        blank_to_null("phone").alias("phone"),
+    ).where(F.col("_k").isNotNull())
+    links = []
+    for contact in ("email", "phone"):
+        known = rows.where(F.col(contact).isNotNull())
+        smallest = known.groupBy("_k", contact).agg(F.min("customer_id").alias("dst"))
+        links.append(known.join(smallest, ["_k", contact]).select(F.col("customer_id").alias("src"), "dst"))
+    groups = connected_components(links[0].union(links[1])).withColumnRenamed("node", "customer_id")
+    labelled = t.customers.select("customer_id").join(groups, "customer_id", "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("group_id")
+    )
+    sizes = labelled.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labelled.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
 
 
 # Reference SQL (DuckDB).

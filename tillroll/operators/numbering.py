@@ -5,9 +5,9 @@ and ``monotonically_increasing_id`` alone is neither dense nor repeatable; a
 window over one very large group has the same problem.  The replacements:
 
 * :func:`prefix_offsets` / :func:`dense_ids` number rows by a unique numeric key.
-  Rows fall into fixed value ranges of the key; each range is numbered on its
-  own, and a small table of per-range totals (at most ``MAX_BUCKETS`` rows,
-  hence safe to broadcast) supplies the offsets.  Everything is a function of
+  Rows fall into key ranges of about equal size; each range is numbered on its
+  own, and a small table of per-range totals (at most ``RANGES`` rows, hence safe
+  to broadcast) supplies the offsets.  Everything is a function of
   the key values, so recomputation after a lost executor gives the same ids.
 * :func:`global_positions` numbers rows by an arbitrary sort order.  A global
   ``orderBy`` range-partitions the rows (its sampling splits hot values too,
@@ -23,52 +23,49 @@ window over one very large group has the same problem.  The replacements:
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Upper bound on the number of key ranges; the offsets table never exceeds it.
-MAX_BUCKETS = 1 << 16
-#: Target number of keys per range.
-KEYS_PER_BUCKET = 1 << 16
+#: Number of key ranges; the offsets table never has more rows.
+RANGES = 1 << 8
 
 _LOW_33 = (1 << 33) - 1
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one only in local mode."""
+    """The session's checkpoint folder; one in the warehouse where none is configured."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-ckpt-"))
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", f"{warehouse}/_checkpoints"))
     return sc.getCheckpointDir()
 
 
+def range_limits(df: DataFrame, key: str) -> list[int]:
+    """Distinct approximate quantiles of ``key``; between two of them lie about equally
+    many rows, however unevenly the keys are spread."""
+    shares = [i / RANGES for i in range(1, RANGES)]
+    found = df.agg(F.percentile_approx(key, shares, 10 * RANGES)).first()[0]
+    return sorted(set(found or []))
+
+
 def _bucketed(df: DataFrame, key: str) -> DataFrame:
-    stats = df.agg(
-        F.min(key).alias("_lo"), F.max(key).alias("_hi"), F.count(F.lit(1)).alias("_n")
-    )
-    buckets = F.greatest(
-        F.lit(1), F.least(F.lit(MAX_BUCKETS), F.ceil(F.col("_n") / F.lit(KEYS_PER_BUCKET)))
-    )
-    width = F.greatest(
-        F.lit(1).cast("bigint"),
-        F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / buckets).cast("bigint"),
-    )
-    stats = stats.select("_lo", width.alias("_w"))
-    return (
-        df.crossJoin(F.broadcast(stats))
-        .withColumn("_b", F.floor((F.col(key) - F.col("_lo")) / F.col("_w")).cast("bigint"))
-        .drop("_lo", "_w")
-    )
+    """Add ``_b``: how many range limits lie below the key, by binary search.
+
+    The limits are fixed values in the plan, so every use of the result and every
+    repeated task sees the same ranges.
+    """
+    limits = range_limits(df, key)
+    steps = [1 << i for i in reversed(range(len(limits).bit_length()))]
+    if not steps:
+        return df.withColumn("_b", F.lit(0))
+    # One text that Spark turns into one constant; hundreds of literals would slow planning.
+    table = F.split(F.lit(" ".join(map(str, limits))), " ").cast("array<bigint>")
+
+    def step(at: Column, size: Column) -> Column:
+        return F.when(F.get(table, at + size - 1) < F.col(key), at + size).otherwise(at)
+
+    return df.withColumn("_b", F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), step))
 
 
 def prefix_offsets(df: DataFrame, key: str, size: Column | str, name: str) -> DataFrame:
@@ -113,12 +110,19 @@ def dense_ids(df: DataFrame, key: str, base: Column, name: str) -> DataFrame:
     )
 
 
-def max_id(df: DataFrame, column: str, alias: str = "_base", floor: int = 0) -> DataFrame:
-    """One-row frame holding the largest id, at least ``floor`` (0 for an empty table)."""
-    top = F.greatest(F.coalesce(F.max(column), F.lit(0)), F.lit(int(floor)))
+def max_id(df: DataFrame, column: str, alias: str = "_base") -> DataFrame:
+    """One-row frame holding the largest id (0 for an empty table)."""
+    top = F.greatest(F.coalesce(F.max(column), F.lit(0)), F.lit(0))
     return df.agg(top.cast("bigint").alias(alias))
 
 
+def last_id(df: DataFrame, column: str, alias: str = "_base", known: int | None = None) -> DataFrame:
+    """One-row frame holding the last id given out: ``known``, or the largest in ``df``."""
+    if known is None:
+        return max_id(df, column, alias)
+    return df.sparkSession.range(1).select(F.lit(int(known)).cast("bigint").alias(alias))
+
+
 def global_positions(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Add ``name`` = 1..n in the given total order (its last term must be unique)."""
     spark = df.sparkSession
@@ -156,7 +160,7 @@ def last_before(
     the rows: rows are cut into fixed ranges of ``key`` inside each group; each
     (group, range) piece finds its own running value, and a carry from earlier
     ranges comes from a per-(group, range) summary that has at most
-    ``MAX_BUCKETS`` rows for any one group.  ``key`` must be unique within a group.
+    ``RANGES`` rows for any one group.  ``key`` must be unique within a group.
     """
     keyed = _bucketed(df, key)
     piece = group + ["_b"]

@@ -18,7 +18,7 @@ from tillroll.functions.money import clamp_quantity
 from tillroll.functions.text import is_blank
 from tillroll.operators.identity import resolve_order_customer
 from tillroll.operators.members import newest_preference
-from tillroll.operators.numbering import dense_ids, ensure_checkpoint_dir, max_id, prefix_offsets
+from tillroll.operators.numbering import dense_ids, ensure_checkpoint_dir, last_id, prefix_offsets
 from tillroll.operators.sales import calendar_date, day_start
 from tillroll.sources.requests import parse_order_requests
 from tillroll.sources.tables import Tables
@@ -143,17 +143,17 @@ def resolve_payment(t: Tables, preference_type: str = "default_pay") -> DataFram
 def order_intake(
     t: Tables,
     preference_type: str = "default_pay",
-    id_floors: dict[str, int] | None = None,
+    last_ids: dict[str, int] | None = None,
 ) -> dict[str, DataFrame]:
     """Answer a batch of raw order requests.
 
     Returns a dict of DataFrames: ``results`` (one row per request_id with its
     status), ``customers``, ``shop_orders`` and ``order_items`` (rows to append),
     and ``rejects`` (requests that placed no order, with their status).
-    ``id_floors`` gives, per table, an id that new ids must stay above even if
-    the current table holds no larger one (ids of purged rows are not reused).
+    ``last_ids`` gives the last id given out per table, that of removed rows
+    included; tables without one are scanned for their largest id.
     """
-    floors = id_floors or {}
+    last = last_ids or {}
     ensure_checkpoint_dir(t.spark)
     parsed = parse_order_requests(t.order_requests)
     n_items = F.size(F.coalesce("items", F.array()))
@@ -166,7 +166,7 @@ def order_intake(
     carts = parsed.where(F.col("_status0").isNull())
 
     resolution, new_customers = resolve_order_customer(
-        t, carts, floors.get("customers", 0), materialized=True
+        t, carts, last.get("customers"), materialized=True
     )
     lines = price_order_lines(t, carts)
     per_request = lines.groupBy("request_id").agg(
@@ -180,16 +180,15 @@ def order_intake(
         .join(per_request, "request_id")
         .checkpoint(eager=True)
     )
-    placed_cond = (F.col("match_rule") != F.lit("verification_required")) & F.col("_all_priced")
+    stopped = F.col("match_rule").isin("name_required", "verification_required")
+    placed_cond = ~stopped & F.col("_all_priced")
     placed = decided.where(placed_cond)
 
-    order_base = max_id(t.shop_orders, "order_id", floor=floors.get("shop_orders", 0))
+    order_base = last_id(t.shop_orders, "order_id", known=last.get("shop_orders"))
     placed = dense_ids(
         placed.crossJoin(F.broadcast(order_base)), "request_id", F.col("_base"), "order_id"
     ).drop("_base")
-    item_base = max_id(
-        t.order_items, "order_item_id", "_item_base", floor=floors.get("order_items", 0)
-    )
+    item_base = last_id(t.order_items, "order_item_id", "_item_base", last.get("order_items"))
     placed = prefix_offsets(placed, "request_id", "_lines", "_line_offset").crossJoin(
         F.broadcast(item_base)
     )
@@ -218,12 +217,12 @@ def order_intake(
         "product_id",
         "quantity",
         "unit_price",
-        F.col("line_amount").try_cast("decimal(10,2)").alias("line_amount"),
+        "line_amount",
     )
 
     outcome = decided.select(
         "request_id",
-        F.when(F.col("match_rule") == F.lit("verification_required"), F.lit("verification_required"))
+        F.when(stopped, F.col("match_rule"))
         .when(~F.col("_all_priced"), F.lit("rejected"))
         .otherwise(F.lit("placed"))
         .alias("_status1"),
@@ -256,7 +255,7 @@ def order_intake(
         "customer_id",
         "order_date",
         "payment_method",
-        F.col("_total22").try_cast("decimal(12,2)").alias("total_amount"),
+        F.col("_total22").alias("total_amount"),
     )
     return {
         "results": results,

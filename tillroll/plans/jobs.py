@@ -19,7 +19,7 @@ from tillroll.operators import carts, customers, generate, identity, members, or
 from tillroll.operators import products, quality, sales
 from tillroll.operators.numbering import ensure_checkpoint_dir
 from tillroll.plans import exports, sql
-from tillroll.plans.store import TableStore, adopt_tables, new_run_folder, publish_tables
+from tillroll.plans.store import TableStore, adopt_tables, new_run_folder, publish_tables, version_stamp
 from tillroll.sources import loading
 from tillroll.sources.requests import parse_order_requests as _parse
 from tillroll.sources.tables import Tables, load_tables
@@ -417,7 +417,17 @@ def audit_constraints(spark, tables_dir) -> DataFrame:
 
 
 def validate_requests(spark, tables_dir) -> DataFrame:
-    return quality.validate_requests(_t(spark, tables_dir))
+    """Check all request feeds; invalid requests go to a quarantine table of their own."""
+    return quarantine_requests(_t(spark, tables_dir), run_folder(spark, "validate_requests"))
+
+
+def quarantine_requests(t: Tables, root: str) -> DataFrame:
+    """Publish invalid requests, with their missing fields, as table ``invalid_requests``
+    under ``root``; returns the verdict on every request."""
+    checked = quality.validate_requests(t)
+    invalid = checked.where(~F.col("valid")).drop("valid")
+    TableStore(t.spark, root).commit(version_stamp(), {"invalid_requests": (invalid, "replace")})
+    return checked
 
 
 def publish(spark, tables_dir) -> DataFrame:

@@ -1,71 +1,24 @@
-"""Fresh shop tables with the shop's seed rows, published as a new store version.
+"""Fresh shop tables with the caller's first rows, published as a new store version.
 
-Recreating the tables does not delete anything: the seed set is published as
-a ``replace`` commit of all seven tables, so readers of the store see exactly
-the seed rows while earlier versions stay on disk.
+Recreating the tables does not delete anything: the rows are published as a
+``replace`` commit of all seven tables, so readers of the store see exactly
+those rows while earlier versions stay on disk.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from decimal import Decimal
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tillroll import schema as S
 from tillroll.plans.store import TableStore, version_stamp
-
-# Seed categories: (category_id, category_name, description).
-SEED_CATEGORIES = [
-    (1, "Coffee", "Coffee beverages"),
-    (2, "Tea", "Tea drinks"),
-    (3, "Dessert", "Cakes and snacks"),
-    (4, "Light Meal", "Sandwiches and salads"),
-]
-# Seed products: (product_id, name, price, is_active, category_id).
-SEED_PRODUCTS = [
-    (1, "Americano", "25.00", "Y", 1),
-    (2, "Latte", "32.00", "Y", 1),
-    (3, "Cappuccino", "30.00", "Y", 1),
-    (4, "Mocha", "35.00", "Y", 1),
-    (5, "chinesetea", "28.00", "Y", 2),
-    (6, "Milk Tea", "22.00", "Y", 2),
-    (7, "Cheesecake", "38.00", "Y", 3),
-    (8, "Tiramisu", "42.00", "Y", 3),
-    (9, "Ham Sandwich", "28.00", "Y", 4),
-    (10, "Caesar Salad", "32.00", "Y", 4),
-]
-# Seed customers: (customer_id, name, phone, email, address, customer_type).
-SEED_CUSTOMERS = [
-    (1, "John Smith", "13812345678", "john@example.com", "Kowloon", "regular"),
-    (2, "Sarah Johnson", "13987654321", "sarah@example.com", "Hong Kong Island", "member"),
-    (3, "Mike Wilson", "13555666777", "mike@example.com", "New Territories", "regular"),
-]
-# Seed member row: (customer_id, password_hash, date_of_birth); the stored hash
-# is that of the empty string.
-SEED_MEMBERS = [
-    (2, "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855", "1990-05-15"),
-]
-
-
-def seed_tables(spark: SparkSession, now: dt.datetime) -> dict[str, DataFrame]:
-    """The seven tables holding only the seed rows; registration defaults to ``now``."""
-    products = [(i, n, Decimal(p), a, c) for i, n, p, a, c in SEED_PRODUCTS]
-    members = [(i, h, dt.date.fromisoformat(d), now) for i, h, d in SEED_MEMBERS]
-    return {
-        "categories": spark.createDataFrame(SEED_CATEGORIES, S.CATEGORIES),
-        "products": spark.createDataFrame(products, S.PRODUCTS),
-        "customers": spark.createDataFrame(SEED_CUSTOMERS, S.CUSTOMERS),
-        "members": spark.createDataFrame(members, S.MEMBERS),
-        "preferences": spark.createDataFrame([], S.PREFERENCES),
-        "shop_orders": spark.createDataFrame([], S.SHOP_ORDERS),
-        "order_items": spark.createDataFrame([], S.ORDER_ITEMS),
-    }
+from tillroll.schema import STORED_TABLES
 
 
-def init_tables(spark: SparkSession, root: str, now: dt.datetime) -> TableStore:
-    """Publish the seed tables as the current version of the store at ``root``."""
-    store = TableStore(spark, root)
-    frames = seed_tables(spark, now)
-    store.commit(f"init-{version_stamp()}", {n: (df, "replace") for n, df in frames.items()})
+def init_tables(
+    spark: SparkSession, root: str, rows: dict[str, list[tuple]] | None = None
+) -> TableStore:
+    """Make the store at ``root`` hold only ``rows`` (per table, in column order);
+    tables without rows become empty."""
+    rows = rows or {}
+    frames = {name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in STORED_TABLES.items()}
+    TableStore(spark, root).commit(f"init-{version_stamp()}", {n: (df, "replace") for n, df in frames.items()})
     return TableStore(spark, root)

@@ -62,7 +62,19 @@ INTAKE_RESULTS = T.StructType(
     ]
 )
 
-_KNOWN = {**ALL_TABLES, "intake_results": INTAKE_RESULTS}
+def _wider(schema: T.StructType, column: str, digits: int) -> T.StructType:
+    kind = T.DecimalType(digits, 2)
+    return T.StructType([T.StructField(f.name, kind if f.name == column else f.dataType) for f in schema])
+
+
+#: The store keeps amounts exactly, however large a priced line or an order's sum is.
+_KNOWN = {
+    **ALL_TABLES,
+    "order_items": _wider(ALL_TABLES["order_items"], "line_amount", 21),
+    "shop_orders": _wider(ALL_TABLES["shop_orders"], "total_amount", 22),
+    "intake_results": INTAKE_RESULTS,
+    "order_rejects": INTAKE_RESULTS,
+}
 
 #: Tables whose first column is an id handed out by the library; their largest
 #: committed id is recorded so that ids are never reused.
@@ -89,7 +101,9 @@ class TableStore:
         if self._log_cache is None:
             try:
                 rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._log_cache = sorted(rows, key=lambda r: (r.seq, r.table_name))
         return self._log_cache
@@ -246,10 +260,13 @@ def adopt_tables(store: TableStore, root: str, commit_id: str = "base") -> None:
     store._append_records(records)
 
 
-def publish_tables(t: Tables, root: str, commit_id: str = "publish") -> DataFrame:
-    """Write the seven stored tables as one new version under ``root``."""
+def publish_tables(t: Tables, root: str, commit_id: str | None = None) -> DataFrame:
+    """Write the seven stored tables as one new version under ``root``.
+
+    Each call publishes, unless ``commit_id`` names a version that is already there.
+    """
     store = TableStore(t.spark, root)
-    counts = store.commit(commit_id, {name: (t[name], "replace") for name in STORED_TABLES})
+    counts = store.commit(commit_id or version_stamp(), {name: (t[name], "replace") for name in STORED_TABLES})
     if counts is None:
         counts = {name: store.read(name).count() for name in STORED_TABLES}
     rows = [(name, int(counts[name])) for name in STORED_TABLES]

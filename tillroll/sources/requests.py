@@ -32,17 +32,15 @@ _RAW_BODY = T.StructType(
     ]
 )
 
-_RAW_ITEMS = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("product_id", _S),
-            T.StructField("quantity", _S),
-            T.StructField(
-                "coffee_options",
-                T.StructType([T.StructField("milk_type", _S), T.StructField("ice_level", _S)]),
-            ),
-        ]
-    )
+_RAW_ITEM = T.StructType(
+    [
+        T.StructField("product_id", _S),
+        T.StructField("quantity", _S),
+        T.StructField(
+            "coffee_options",
+            T.StructType([T.StructField("milk_type", _S), T.StructField("ice_level", _S)]),
+        ),
+    ]
 )
 
 def distinct_requests(feed: DataFrame, key: str = "request_id") -> DataFrame:
@@ -65,8 +63,10 @@ def parse_order_requests(order_requests: DataFrame) -> DataFrame:
     )
     stage = reqs.select("request_id", "received_at", "body", raw.alias("r"))
     items_text = F.col("r.items")
-    items = F.from_json(items_text, _RAW_ITEMS)
-    is_object = F.startswith(F.ltrim(F.col("body")), F.lit("{"))
+    items = F.from_json(items_text, T.ArrayType(_S))
+    # One object, with nothing but white space around it.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    is_object = F.col("body").rlike(r"(?s)^\s*\{.*\}\s*$") & F.coalesce(alone, F.lit(False))
     items_ok = items_text.isNull() | (
         F.json_array_length(items_text).isNotNull() & items.isNotNull()
     )
@@ -74,7 +74,9 @@ def parse_order_requests(order_requests: DataFrame) -> DataFrame:
         is_object & F.col("r").isNotNull() & F.col("r._corrupt").isNull() & items_ok
     )
     typed_items = F.transform(
-        F.coalesce(items, F.array().cast(_RAW_ITEMS)),
+        F.transform(
+            F.coalesce(items, F.array().cast("array<string>")), lambda e: F.from_json(e, _RAW_ITEM)
+        ),
         lambda e: F.struct(
             e["product_id"].try_cast("bigint").alias("product_id"),
             e["quantity"].try_cast("int").alias("quantity"),

@@ -1,0 +1,17 @@
+"""Structured Streaming jobs, and the names under which their batches are published."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import SparkSession
+
+
+def batch_name(spark: SparkSession, checkpoint_dir: str, batch_id: int) -> str:
+    """A commit id for one micro-batch of one stream.
+
+    Batches count from 0 again with every new checkpoint, so the stream's own id,
+    which Spark keeps in the checkpoint, is part of the name.
+    """
+    stream = json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
+    return f"stream-{stream}-{batch_id}"

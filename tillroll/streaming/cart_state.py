@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll.plans.store import TableStore
+from tillroll.streaming import batch_name
 from tillroll.schema import CART_EVENTS
 
 OUTPUT = T.StructType(
@@ -154,8 +155,10 @@ def start_cart_state_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        # A new checkpoint reads all events again, so its first batch starts the output anew.
         TableStore(spark, output_dir).commit(
-            f"batch-{batch_id}", {"cart_lines": (tagged, "append")}
+            batch_name(spark, checkpoint_dir, batch_id),
+            {"cart_lines": (tagged, "append" if batch_id else "replace")},
         )
 
     writer = (

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import mean_of
 from tillroll.plans.store import TableStore
+from tillroll.streaming import batch_name
 from tillroll.schema import SHOP_ORDERS
 
 
@@ -56,7 +57,7 @@ def start_daily_sales_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         TableStore(spark, output_dir).commit(
-            f"batch-{batch_id}", {"daily_sales": (batch.coalesce(1), "replace")}
+            batch_name(spark, checkpoint_dir, batch_id), {"daily_sales": (batch.coalesce(1), "replace")}
         )
 
     writer = (

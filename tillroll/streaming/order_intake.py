@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.orders import order_intake
 from tillroll.plans.store import TableStore
+from tillroll.streaming import batch_name
 from tillroll.schema import ORDER_REQUESTS
 
 
@@ -37,14 +38,15 @@ def intake_batch(spark: SparkSession, store_root: str, requests: DataFrame, comm
     fresh = requests.join(seen, "request_id", "left_anti").persist()
     try:
         t = store.tables().replace(order_requests=fresh)
-        floors = {name: store.high_water(name) for name in ("customers", "shop_orders", "order_items")}
-        out = order_intake(t, id_floors=floors)
+        last_ids = {name: store.high_water(name) for name in ("customers", "shop_orders", "order_items")}
+        out = order_intake(t, last_ids=last_ids)
         results = out["results"].persist()
         try:
             return store.commit(
                 commit_id,
                 {
                     "intake_results": (results, "append"),
+                    "order_rejects": (results.where("status <> 'placed'"), "append"),
                     "customers": (out["customers"], "append"),
                     "shop_orders": (out["shop_orders"], "append"),
                     "order_items": (out["order_items"], "append"),
@@ -73,7 +75,7 @@ def start_order_intake_stream(
     requests = reader.parquet(source_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        intake_batch(spark, store_root, batch, f"stream-{batch_id}")
+        intake_batch(spark, store_root, batch, batch_name(spark, checkpoint_dir, batch_id))
 
     writer = requests.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(handle)
     if available_now:
