@@ -25,7 +25,8 @@ from tillroll.llm.common import stored
 PIVOTS = 32
 BLOCK_QUERIES = 8_192
 CHUNK = 4_096
-BATCH = 512
+#: Candidates evaluated first; each later batch is four times as large.
+FIRST_BATCH = 64
 
 
 def whole_numbers(lists: pa.Array, scale: int, size: int) -> np.ndarray:
@@ -53,6 +54,9 @@ class Best:
     def offer(self, ids: np.ndarray, rows: np.ndarray, table: np.ndarray) -> None:
         norms, columns = (rows**2).sum(1), np.ascontiguousarray(table.T, np.float32)
         gap = np.empty(len(ids), np.float32)
+        # Whole numbers below 2^24, sums included, are exact in single precision too.
+        small = norms.max(initial=0) * self.norms.max(initial=0) < 2.0**48
+        queries, rows = (x.astype(np.float32 if small else np.float64) for x in (self.rows, rows))
         for q in range(len(self.ids)):
             bound = np.zeros(len(ids), np.float32)
             for own, column in zip(self.table[q], columns):
@@ -61,26 +65,36 @@ class Best:
                 np.maximum(bound, gap, out=bound)
             # Single-precision distances are off by less than one part in a million.
             near = np.maximum(bound.astype(np.float64) * (1 - 1e-5) - 1e-2, 0)
-            self._evaluate(q, ids, rows, (norms + self.norms[q] - near**2) / 2)
+            self._evaluate(q, queries[q], ids, rows, (norms + self.norms[q] - near**2) / 2)
 
-    def _evaluate(self, q: int, ids: np.ndarray, rows: np.ndarray, limit: np.ndarray) -> None:
+    def _evaluate(
+        self, q: int, query: np.ndarray, ids: np.ndarray, rows: np.ndarray, limit: np.ndarray
+    ) -> None:
         scores, names = self.found[q]
+        rest = np.arange(len(ids))
         if len(scores) == self.k:
-            open_ = np.flatnonzero(limit >= scores[-1])
-            order = open_[np.argsort(-limit[open_])]
-        else:
-            order = np.argsort(-limit)
-        for start in range(0, len(order), BATCH):
-            some = order[start : start + BATCH]
-            if len(scores) == self.k and limit[some[0]] < scores[-1]:
-                break
-            some = some[ids[some] != self.ids[q]]
-            new = rows[some] @ self.rows[q]
+            rest = np.flatnonzero(limit >= scores[-1])
+        size = FIRST_BATCH
+        while len(rest):
+            # The next candidates in the order of the bound; the others stay unsorted.
+            if len(rest) > size:
+                split = np.argpartition(-limit[rest], size)
+                some, rest = rest[split[:size]], rest[split[size:]]
+            else:
+                some, rest = rest, rest[:0]
+            # Reading all rows in a line is faster than picking out a good part of them.
+            dense = 8 * len(some) > len(ids)
+            new = (rows @ query)[some] if dense else rows[some] @ query
+            some = ids[some]
+            keep = some != self.ids[q]
             if len(scores) == self.k:
-                some, new = some[new >= scores[-1]], new[new >= scores[-1]]
-            scores, names = np.r_[scores, new], np.r_[names, ids[some]]
+                keep &= new >= scores[-1]
+            scores, names = np.r_[scores, new[keep]], np.r_[names, some[keep]]
             best = np.lexsort((names, -scores))[: self.k]
             scores, names = scores[best], names[best]
+            if len(scores) == self.k:
+                rest = rest[limit[rest] >= scores[-1]]
+            size *= 4
         self.found[q] = (scores, names)
 
 
