@@ -144,11 +144,15 @@ def _repeated_runs(runs: DataFrame) -> DataFrame:
     seen = runs.groupBy("core").agg(
         F.count(F.lit(1)).alias("times"), F.min("span").alias("low"), F.max("span").alias("high")
     )
-    again = seen.where("times > 1").select("core", (F.col("low") == F.col("high")).alias("same"))
+    # The join has a key of its own: the counts are dealt anew, which leaves Spark free to
+    # split the runs of a passage that very many documents share.
+    name = F.col("core").bitwiseXOR(F.lit(1)).alias("name")
+    again = seen.where("times > 1").select(name, (F.col("low") == F.col("high")).alias("same"))
     first = F.expr("(place >> 16) - width + ((place >> 8) & 255)")
     length = F.expr("(place & 255) - ((place >> 8) & 255)")
     return (
-        runs.join(again, "core")
+        runs.select("key", "width", "place", name)
+        .join(again, "name")
         .groupBy("key")
         .agg(
             F.collect_set(F.when(F.col("same"), first * 256 + length)).alias("repeated"),
