@@ -32,6 +32,8 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from tillroll.llm.common import map_texts, signed, stored, utf8
 
 TRIGGER_BYTES = 8
+#: Most rows of the table that tells texts without repeats.
+KEY_SLOTS = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -218,14 +220,20 @@ def without_repeats(docs: DataFrame, min_bytes: int = 400, as_text: bool = False
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     ).withColumn("key", F.xxhash64("text"))
     widths = run_widths(min_bytes)
-    marks = _repeated_runs(_run_table(rows.select("key", "text"), min_bytes, widths[0], None))
+    marks = stored(_repeated_runs(_run_table(rows.select("key", "text"), min_bytes, widths[0], None)), "marks")
     none = F.array().cast("array<bigint>")
-    state = rows.join(marks, "key", "left").select(
+    # Most texts have no repeats and need no marks.  A table of key slots, of bounded
+    # size, tells which those are where they are read, so that they are never shuffled.
+    slot = F.pmod("key", F.lit(KEY_SLOTS)).alias("slot")
+    taken = F.broadcast(marks.select(slot).distinct().withColumn("taken", F.lit(True)))
+    rows = rows.select("*", slot).join(taken, "slot", "left").drop("slot")
+    unmarked = rows.where("taken is null").select("row", "text", none.alias("repeated"))
+    state = rows.where("taken").join(marks, "key", "left").select(
         "row", "text", "key",
         F.coalesce("repeated", none).alias("repeated"), F.coalesce("open", none).alias("open"),
     )
     state = stored(state, "marked")
-    settled = state.where(F.size("open") == 0)
+    settled = state.where(F.size("open") == 0).select("row", "text", "repeated")
     unsettled = state.where(F.size("open") > 0)
     for longer, width in zip(widths, widths[1:]):
         runs = _run_table(unsettled.select("key", "text", "open"), min_bytes, width, longer)
@@ -237,4 +245,5 @@ def without_repeats(docs: DataFrame, min_bytes: int = 400, as_text: bool = False
         )
         if width > 1:
             unsettled = stored(unsettled, "marked")
-    return _cut(settled.unionByName(unsettled), min_bytes, as_text)
+    settled = settled.unionByName(unsettled.select("row", "text", "repeated"))
+    return _cut(unmarked.unionByName(settled), min_bytes, as_text)
