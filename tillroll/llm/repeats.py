@@ -220,7 +220,8 @@ def without_repeats(docs: DataFrame, min_bytes: int = 400, as_text: bool = False
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     ).withColumn("key", F.xxhash64("text"))
     widths = run_widths(min_bytes)
-    marks = stored(_repeated_runs(_run_table(rows.select("key", "text"), min_bytes, widths[0], None)), "marks")
+    runs = stored(_run_table(rows.select("key", "text"), min_bytes, widths[0], None), "runs")
+    marks = stored(_repeated_runs(runs), "marks")
     none = F.array().cast("array<bigint>")
     # Most texts have no repeats and need no marks.  A table of key slots, of bounded
     # size, tells which those are where they are read, so that they are never shuffled.
