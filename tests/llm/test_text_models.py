@@ -34,6 +34,14 @@ def test_quality_of_odd_texts_and_labels(spark):
         assert len(scores) == len(ODD_TEXTS) and all(0 <= s <= 1 for s in scores)
 
 
+def test_copies_of_a_text_do_not_change_the_quality_model(spark):
+    rows = [(f"word{i % 7} word{i} {'!' * (i % 2)}", i % 2) for i in range(60)]
+    labelled = spark.createDataFrame(rows, "text string, quality int")
+    copies = spark.range(500).select(F.lit(rows[0][0]).alias("text"), F.lit(rows[0][1]).alias("quality"))
+    once, often = fit_quality(labelled), fit_quality(labelled.union(copies))
+    assert (once.weights == often.weights).all() and once.slope == often.slope
+
+
 def test_language_on_held_out_documents(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     model = fit_languages(docs.where(split(docs, 4) != 2))

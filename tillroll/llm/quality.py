@@ -26,6 +26,8 @@ from tillroll.llm.common import with_columns_from_text
 
 TOKENS = re.compile(r"\w+|[^\w\s]+")
 FEATURE_BITS = 20
+#: Parts of the labelled texts that are left out in turn to fit the logistic curve.
+CURVE_FOLDS = 4
 
 
 class _Shapes(dict):
@@ -125,25 +127,28 @@ def logistic_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]
 def fit_quality(labelled: DataFrame, sample: int = 20_000) -> QualityModel:
     """Fit to ``(text, quality)`` rows, quality 1 for good and 0 for poor.
 
-    At most about ``sample`` rows take part, chosen by a hash of the text; that
-    bounds what reaches the driver, which gets feature numbers only.  Rows with a
-    null quality are left out.  Without rows of both kinds the model gives every
+    At most about ``sample`` texts take part, chosen by a hash of the text; that
+    bounds what reaches the driver, which gets feature numbers only.  A text that
+    occurs many times with the same quality counts once.  Rows with a null quality
+    are left out.  Without rows of both kinds the model gives every
     text the share of good rows (0.5 without any).
     """
     known = labelled.where("quality in (0, 1)").select("text", F.col("quality").cast("int").alias("quality"))
     total = max(1, known.count())
     share = min(1.0, sample / total)
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    place = F.xxhash64("text")
+    chosen = known.where(F.pmod(place, F.lit(1_000_000)) < int(share * 1_000_000)).withColumn("place", place)
     found = with_columns_from_text(
-        chosen, lambda texts: [pa.array([features(t) for t in texts], pa.list_(pa.int32()))], "found array<int>"
-    ).select("row.quality", "found").toArrow()
+        chosen.distinct(),
+        lambda texts: [pa.array([features(t) for t in texts], pa.list_(pa.int32()))],
+        "found array<int>",
+    ).select("row.place", "row.quality", "found").toArrow()
+    found = found.sort_by([("place", "ascending"), ("quality", "ascending")])
     good = found.column("quality").to_numpy().astype(np.int64)
     rows = [np.asarray(x.values) for x in found.column("found")]
     if not 0 < good.sum() < len(good):
         share_good = float(good.mean()) if len(good) else 0.5
         return QualityModel(np.zeros(1 << FEATURE_BITS, np.float32), 0.0, 50.0 * (2 * share_good - 1))
-    seen = np.random.default_rng(1).random(len(rows)) < 0.8
-    seen |= len(rows) < 50
 
     def fitted(part: np.ndarray) -> np.ndarray:
         own = [rows[i] for i in np.flatnonzero(part)]
@@ -151,10 +156,12 @@ def fit_quality(labelled: DataFrame, sample: int = 20_000) -> QualityModel:
         values = [ratio[r] / np.sqrt(len(r)) for r in own]
         return (ratio * descend(own, values, 2.0 * good[part] - 1, 1.0, 10)).astype(np.float32)
 
-    trial = QualityModel(fitted(seen), 1.0, 0.0)
-    rest = ~seen if 0 < good[~seen].sum() < (~seen).sum() else np.ones(len(rows), bool)
-    margins = np.array([trial.margin(rows[i]) for i in np.flatnonzero(rest)])
-    return QualityModel(fitted(np.ones(len(rows), bool)), *logistic_curve(margins, good[rest]))
+    folds, margins = np.arange(len(rows)) % CURVE_FOLDS, np.zeros(len(rows))
+    for fold in range(CURVE_FOLDS):
+        trial = QualityModel(fitted(folds != fold), 1.0, 0.0)
+        for i in np.flatnonzero(folds == fold):
+            margins[i] = trial.margin(rows[i])
+    return QualityModel(fitted(np.ones(len(rows), bool)), *logistic_curve(margins, good))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep_text: bool = False) -> DataFrame:
