@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tillroll.operators import carts, customers, identity, members, orders, products, sales
+from tillroll.operators import carts, customers, identity, members, orders, products, quality, sales
 
 
 def _plan(df) -> str:
@@ -47,6 +47,17 @@ def test_favorites_limit_per_customer_runs_before_the_shuffle(tables_small):
     assert "WindowGroupLimit" in plan
 
 
+def test_reports_built_on_a_sorted_one_do_not_sort(tables_small):
+    for report in (customers.lifetime_vs_spend, customers.customer_summary):
+        assert "rangepartitioning" not in _plan(report(tables_small))
+
+
+def test_audit_reads_order_lines_once_per_kind_of_rule(tables_small):
+    """Keys and amounts in one pass, two foreign keys, and the orders' sums."""
+    plan = quality.audit_constraints(tables_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "order_item_id" in line for line in plan.splitlines()) == 4
+
+
 ROW_LEVEL = {
     "customer_report": customers.customer_report,
     "customer_analysis": customers.customer_analysis,

@@ -57,10 +57,14 @@ def preference_type_label(c: ColumnOrName) -> Column:
     The first '_' becomes a space; then each ASCII letter that starts a run of
     [A-Za-z0-9_] is upper-cased.  The rest of the text keeps its case.
     """
-    out = F.regexp_replace(_col(c), r"^([^_]*)_", "$1 ")
-    for lower, upper in zip(string.ascii_lowercase, string.ascii_uppercase):
-        out = F.regexp_replace(out, rf"(?<![A-Za-z0-9_]){lower}", upper)
-    return out
+    spaced = F.regexp_replace(_col(c), r"^([^_]*)_", "$1 ")
+    words = F.split(spaced, r"(?<![A-Za-z0-9_])(?=[a-z])")
+    return F.array_join(
+        F.transform(
+            words, lambda w: F.concat(name_key(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 30))
+        ),
+        "",
+    )
 
 
 def preference_value_label(type_col: ColumnOrName, value_col: ColumnOrName) -> Column:

@@ -21,6 +21,11 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["seq"])
 
 
+def _additions(events: DataFrame) -> DataFrame:
+    adds = events.where((F.col("action") == F.lit("add")) & F.col("product_id").isNotNull())
+    return distinct_events(adds)
+
+
 def _line_totals(adds: DataFrame) -> DataFrame:
     return adds.groupBy(*LINE).agg(
         F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
@@ -30,23 +35,23 @@ def _line_totals(adds: DataFrame) -> DataFrame:
 
 def consolidate_cart(t: Tables) -> DataFrame:
     """Merge additions of the same product and options; quantities are not capped."""
-    adds = distinct_events(t.cart_events).where(
-        (F.col("action") == F.lit("add")) & F.col("product_id").isNotNull()
-    )
-    return _line_totals(adds)
+    return _line_totals(_additions(t.cart_events))
 
 
 def cart_lines(events: DataFrame) -> DataFrame:
-    """Final lines: adds after the line's last remove and the cart's last clear."""
-    ev = distinct_events(events)
-    adds = ev.where((F.col("action") == F.lit("add")) & F.col("product_id").isNotNull())
+    """Final lines: adds after the line's last remove and the cart's last clear.
+
+    Only adds are summed, so only their repeated deliveries have to go; a maximum
+    ignores copies.
+    """
+    adds = _additions(events)
     removes = (
-        ev.where(F.col("action") == F.lit("remove"))
+        events.where(F.col("action") == F.lit("remove"))
         .groupBy(*LINE)
         .agg(F.max("seq").alias("_removed"))
     )
     clears = (
-        ev.where(F.col("action") == F.lit("clear"))
+        events.where(F.col("action") == F.lit("clear"))
         .groupBy("cart_id")
         .agg(F.max("seq").alias("_cleared"))
     )

@@ -80,32 +80,33 @@ def _report_columns(joined: DataFrame) -> DataFrame:
     )
 
 
+def _analysed(t: Tables) -> DataFrame:
+    """customer_analysis's rows in no order, for reports that build on them."""
+    return _with_orders(t).select(
+        "customer_id",
+        "customer_name",
+        "customer_type",
+        F.coalesce(F.col("order_count"), F.lit(0).cast("bigint")).alias("order_count"),
+        F.col("_sum").cast("decimal(22,2)").alias("total_spent"),
+        mean_of("_sum", "_n").alias("avg_order_value"),
+        "last_order_date",
+        "first_order_date",
+        F.coalesce(
+            elapsed_whole_days("first_order_date", "last_order_date"),
+            F.lit(0).cast("bigint"),
+        ).alias("customer_lifetime_days"),
+    )
+
+
 def customer_analysis(t: Tables) -> DataFrame:
     """Every customer's orders, spend (NULL kept), first/last order and lifetime days."""
-    return (
-        _with_orders(t)
-        .select(
-            "customer_id",
-            "customer_name",
-            "customer_type",
-            F.coalesce(F.col("order_count"), F.lit(0).cast("bigint")).alias("order_count"),
-            F.col("_sum").cast("decimal(22,2)").alias("total_spent"),
-            mean_of("_sum", "_n").alias("avg_order_value"),
-            "last_order_date",
-            "first_order_date",
-            F.coalesce(
-                elapsed_whole_days("first_order_date", "last_order_date"),
-                F.lit(0).cast("bigint"),
-            ).alias("customer_lifetime_days"),
-        )
-        .orderBy(F.col("total_spent").desc_nulls_last(), "customer_id")
-    )
+    return _analysed(t).orderBy(F.col("total_spent").desc_nulls_last(), "customer_id")
 
 
 def lifetime_vs_spend(t: Tables) -> DataFrame:
     """Lifetime days and total spent of customers whose lifetime is above zero."""
     return (
-        customer_analysis(t)
+        _analysed(t)
         .where(F.col("customer_lifetime_days") > 0)
         .select("customer_id", "customer_lifetime_days", "total_spent")
     )
@@ -118,7 +119,7 @@ def _round2(c: Column) -> Column:
 
 def customer_type_stats(t: Tables) -> DataFrame:
     """Per stored customer type: mean spend of spenders, their number, mean order count."""
-    a = customer_analysis(t).where(F.col("customer_type").isNotNull())
+    a = _analysed(t).where(F.col("customer_type").isNotNull())
     return (
         a.groupBy("customer_type")
         .agg(
@@ -190,19 +191,19 @@ def equal_width_histogram(values: DataFrame, column: str, bins: int) -> DataFram
 
 def spend_histogram(t: Tables, bins: int = 20) -> DataFrame:
     """Equal-width histogram of total_spent over customers who spent more than 0."""
-    spent = customer_analysis(t).where(F.col("total_spent") > 0)
+    spent = _analysed(t).where(F.col("total_spent") > 0)
     return equal_width_histogram(spent, "total_spent", bins)
 
 
 def order_frequency_histogram(t: Tables, bins: int = 15) -> DataFrame:
     """Equal-width histogram of order_count over customers with at least one order."""
-    active = customer_analysis(t).where(F.col("order_count") > 0)
+    active = _analysed(t).where(F.col("order_count") > 0)
     return equal_width_histogram(active, "order_count", bins)
 
 
 def customer_summary(t: Tables) -> DataFrame:
     """Customers, active customers, mean spending and the top spender."""
-    a = customer_analysis(t)
+    a = _analysed(t)
     spent = F.col("total_spent")
     key = F.when(spent.isNotNull(), F.struct(-spent, F.col("customer_id")))
     return a.agg(
@@ -219,7 +220,7 @@ def customer_ranking(t: Tables) -> DataFrame:
     ranked = global_positions(
         report, [F.col("_raw").desc_nulls_last(), F.col("customer_id").asc()], "rank"
     )
-    return ranked.drop("_raw").orderBy("rank")
+    return ranked.drop("_raw")
 
 
 def customer_order_stats(t: Tables, ids: list[int] | DataFrame | None = None) -> DataFrame:

@@ -107,8 +107,9 @@ def newest_preference(t: Tables, preference_type: str) -> DataFrame:
     )
 
 
-def favorite_products(t: Tables, k: int = 5) -> DataFrame:
-    """Top k products per customer by quantity, then line count, then product_id.
+def favorite_products(t: Tables, k: int = 5, ids=None) -> DataFrame:
+    """Top k products per customer (of ``ids``, if given) by quantity, then line count,
+    then product_id.
 
     Lines are first reduced to one row per (customer, product); a customer's
     candidates are therefore bounded by the catalog, and the per-customer
@@ -117,8 +118,8 @@ def favorite_products(t: Tables, k: int = 5) -> DataFrame:
     lines = t.order_items.where(F.col("order_id").isNotNull()).select(
         "order_id", "product_id", "quantity"
     )
-    owners = t.shop_orders.where(F.col("customer_id").isNotNull()).select(
-        "order_id", "customer_id"
+    owners = _ids_filter(
+        t.shop_orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id"), ids
     )
     per_pair = (
         lines.join(owners, "order_id")
@@ -182,7 +183,7 @@ def member_profile(t: Tables, ids=None) -> DataFrame:
         .select("customer_id", F.transform("_prefs", lambda e: e["v"]).alias("preferences"))
     )
     favs = (
-        favorite_products(t, 5)
+        favorite_products(t, 5, members.select("customer_id"))
         .groupBy("customer_id")
         .agg(
             F.sort_array(

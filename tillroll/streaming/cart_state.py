@@ -60,7 +60,7 @@ def apply_events(doc: dict, events: pd.DataFrame) -> dict:
     """Fold a batch of one cart's events into its state document."""
     clear = doc.get("clear")
     removes: dict[str, int] = doc.get("removes", {})
-    adds: dict[str, list[list]] = doc.get("adds", {})
+    adds: dict[str, dict[str, int | None]] = doc.get("adds", {})
     cols = [events[c].tolist() for c in ("seq", "action", "product_id", "quantity",
                                           "milk_type", "ice_level")]
     for seq, action, pid, quantity, milk, ice in zip(*cols):
@@ -78,16 +78,16 @@ def apply_events(doc: dict, events: pd.DataFrame) -> dict:
             ) else None
             if floor is not None and seq <= floor:
                 continue
-            live = adds.setdefault(line, [])
-            if all(s != seq for s, _ in live):
-                qty = _none(quantity)
-                live.append([seq, None if qty is None else int(qty)])
+            qty = _none(quantity)
+            adds.setdefault(line, {})[str(seq)] = None if qty is None else int(qty)
     for line in list(adds):
         floor = max([x for x in (clear, removes.get(line)) if x is not None], default=None)
         if floor is not None:
-            adds[line] = [a for a in adds[line] if a[0] > floor]
+            adds[line] = {s: qty for s, qty in adds[line].items() if int(s) > floor}
         if not adds[line]:
             del adds[line]
+    if clear is not None:  # Earlier removes no longer matter.
+        removes = {line: seq for line, seq in removes.items() if seq > clear}
     return {"clear": clear, "removes": removes, "adds": adds}
 
 
@@ -96,12 +96,12 @@ def current_lines(cart_id: int, doc: dict) -> pd.DataFrame:
     pids, milks, ices, qtys, firsts = [], [], [], [], []
     for line, live in doc["adds"].items():
         pid, milk, ice = json.loads(line)
-        known = [q for _, q in live if q is not None]
+        known = [q for q in live.values() if q is not None]
         pids.append(pid)
         milks.append(milk)
         ices.append(ice)
         qtys.append(sum(known) if known else None)
-        firsts.append(min(s for s, _ in live))
+        firsts.append(min(map(int, live)))
     empty = not pids
     if empty:
         pids, milks, ices, qtys, firsts = [None], [None], [None], [None], [None]
