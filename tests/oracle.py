@@ -23,6 +23,8 @@ TABLES = (
     "preference_requests",
     "order_requests",
     "cart_events",
+    "order_status_changes",
+    "stock_movements",
 )
 
 

@@ -15,8 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import carts, customers, generate, identity, members, orders
-from tillroll.operators import products, quality, sales
+from tillroll.operators import baskets, carts, customers, fulfilment, generate, identity, members
+from tillroll.operators import orders, outlook, products, quality, sales, upkeep
 from tillroll.operators.numbering import ensure_checkpoint_dir
 from tillroll.plans import exports, sql
 from tillroll.plans.store import TableStore, adopt_tables, new_run_folder, publish_tables, version_stamp
@@ -26,6 +26,7 @@ from tillroll.sources.tables import Tables, load_tables
 from tillroll.streaming import cart_state as cart_stream
 from tillroll.streaming import daily_sales as sales_stream
 from tillroll.streaming import order_intake as intake_stream
+from tillroll.streaming import order_status as status_stream
 
 AS_OF = sales.STANDARD_AS_OF
 #: Time stamped on registrations and preference changes by the standard runs.
@@ -406,8 +407,71 @@ def purge_orders(spark, tables_dir) -> DataFrame:
     )
 
 
+# Fulfilment, stock and what to expect.
+
+def fulfilment_report(spark, tables_dir) -> DataFrame:
+    return fulfilment.fulfilment_report(_t(spark, tables_dir))
+
+
+def inventory_levels(spark, tables_dir) -> DataFrame:
+    return fulfilment.inventory_levels(_t(spark, tables_dir))
+
+
+def product_affinity(spark, tables_dir) -> DataFrame:
+    return baskets.product_affinity(_t(spark, tables_dir))
+
+
+def recommend_products(spark, tables_dir) -> DataFrame:
+    return baskets.recommend_products(_t(spark, tables_dir))
+
+
+def customer_loyalty_scores(spark, tables_dir) -> DataFrame:
+    return outlook.customer_loyalty_scores(_t(spark, tables_dir))
+
+
+def sales_forecast(spark, tables_dir) -> DataFrame:
+    return outlook.sales_forecast(_t(spark, tables_dir))
+
+
 # Table upkeep, exports and ad-hoc SQL.
 
+def repair_shop_tables(spark, tables_dir) -> DataFrame:
+    return publish_repaired(_t(spark, tables_dir), run_folder(spark, "repair_shop_tables"))
+
+
+def publish_repaired(t: Tables, root: str) -> DataFrame:
+    """Publish the repaired tables under ``root`` as one version, together with the rows
+    set aside (``quarantined_rows``); returns the numbers of rows per table."""
+    tables, aside = upkeep.repaired_tables(t)
+    changes = {name: (rows, "replace") for name, rows in tables.items()}
+    store = TableStore(t.spark, root)
+    kept = store.commit(version_stamp(), {**changes, "quarantined_rows": (aside, "replace")})
+    gone = store.read("quarantined_rows").groupBy("table_name").count().collect()
+    quarantined = {r["table_name"]: r["count"] for r in gone}
+    corrected = {
+        name: tables[name].where("_corrected").count() for name in ("shop_orders", "order_items")
+    }
+    rows = [(name, kept[name], quarantined.get(name, 0), corrected.get(name, 0)) for name in tables]
+    return t.spark.createDataFrame(
+        rows, "table_name string, rows_kept bigint, rows_quarantined bigint, rows_corrected bigint"
+    )
+
+
+def merge_duplicate_customers(spark, tables_dir) -> DataFrame:
+    return publish_merged(_t(spark, tables_dir), run_folder(spark, "merge_duplicate_customers"))
+
+
+def publish_merged(t: Tables, root: str) -> DataFrame:
+    """Publish the tables under the kept customer ids as one version under ``root``, with the
+    map from old to kept ids (``customer_map``); returns the kept customers."""
+    merged, id_map = upkeep.merged_customers(t)
+    changes = {**upkeep.tables_after_merge(t, merged, id_map), "customer_map": id_map}
+    TableStore(t.spark, root).commit(version_stamp(), {name: (rows, "replace") for name, rows in changes.items()})
+    return merged.select(
+        "customer_id", "name", "phone", "email", "address", "customer_type", "member_from", "merged_count", "order_count"
+    )
+
+
 def table_counts(spark, tables_dir) -> DataFrame:
     return quality.table_counts(_t(spark, tables_dir))
 
@@ -502,6 +566,19 @@ def stream_cart_state(spark, tables_dir) -> DataFrame:
     return cart_stream.read_cart_state(spark, os.path.join(run, "out"))
 
 
+def stream_order_status(spark, tables_dir) -> DataFrame:
+    run = run_folder(spark, "stream_order_status")
+    q = status_stream.start_order_status_stream(
+        spark,
+        tables_dir,
+        os.path.join(run, "out"),
+        os.path.join(run, "checkpoint"),
+        file_glob="order_status_changes.parquet",
+    )
+    q.awaitTermination()
+    return status_stream.read_order_status(spark, os.path.join(run, "out"))
+
+
 def stream_order_intake(spark, tables_dir) -> DataFrame:
     store = store_from_tables(spark, tables_dir, "stream_order_intake")
     q = intake_stream.start_order_intake_stream(

@@ -107,6 +107,14 @@ CART_EVENTS = _struct(
     ("ice_level", _S),
 )
 
+ORDER_STATUS_CHANGES = _struct(
+    ("change_id", _L), ("order_id", _L), ("changed_at", _TS), ("status", _S)
+)
+
+STOCK_MOVEMENTS = _struct(
+    ("movement_id", _L), ("moved_at", _TS), ("product_id", _L), ("kind", _S), ("quantity", _I)
+)
+
 #: The seven stored tables, in dependency order.
 STORED_TABLES: dict[str, T.StructType] = {
     "categories": CATEGORIES,
@@ -129,6 +137,12 @@ FEEDS: dict[str, T.StructType] = {
 
 ALL_TABLES: dict[str, T.StructType] = {**STORED_TABLES, **FEEDS}
 
+#: Logs of what happened to orders and stock after the sale.
+LOGS: dict[str, T.StructType] = {
+    "order_status_changes": ORDER_STATUS_CHANGES,
+    "stock_movements": STOCK_MOVEMENTS,
+}
+
 #: Columns that must be present for a row to load (besides the first column).
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "categories": ("category_name",),

@@ -13,7 +13,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.schema import ALL_TABLES
+from tillroll.schema import ALL_TABLES, LOGS
+
+_SCHEMAS = {**ALL_TABLES, **LOGS}
 
 _EXT = {"parquet": "parquet", "csv": "csv", "json": "json"}
 
@@ -43,7 +45,7 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table with its declared schema (never inferred)."""
-    schema = ALL_TABLES[name]
+    schema = _SCHEMAS[name]
     reader = spark.read.schema(schema)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
@@ -71,7 +73,7 @@ class Tables:
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in ALL_TABLES:
+        if name.startswith("_") or name not in _SCHEMAS:
             raise AttributeError(name)
         frames = self.__dict__["_frames"]
         if name not in frames:
