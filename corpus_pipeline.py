@@ -20,6 +20,9 @@ from tillroll.llm.quality import score_quality
 from tillroll.llm.repeats import without_repeats
 from tillroll.llm.simhash import near_duplicates
 
+#: Length from which a repeated passage is cut out; 51 words of prose are longer.
+PASSAGE_BYTES = 192
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -36,9 +39,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the strings of 400 bytes that occur again; those of which
-    nothing is left go."""
-    cut = without_repeats(docs, 400, as_text=True)
+    """Documents without the passages that occur again; those of which nothing is left go."""
+    cut = without_repeats(docs, PASSAGE_BYTES, as_text=True)
     fields = [F.col("kept" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns]
     return cut.where("n_bytes = 0 or n_removed < n_bytes").select(fields)
 

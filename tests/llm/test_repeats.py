@@ -40,7 +40,7 @@ def corpus(seed: int) -> list[str | None]:
     return texts + texts[20:24]
 
 
-@pytest.mark.parametrize("size", [400, 60])
+@pytest.mark.parametrize("size", [400, 192, 60])
 def test_same_as_counting_all_strings(spark, size):
     texts = corpus(size)
     rows = [(i, t, "kept") for i, t in enumerate(texts)]

@@ -1,0 +1,23 @@
+"""Stages from raw documents to training sequences, on small made-up texts."""
+
+from __future__ import annotations
+
+import random
+
+from corpus_pipeline import cut_repeated_passages
+
+
+def prose(rnd: random.Random, n: int) -> str:
+    """Made-up words of two to eight letters."""
+    return " ".join("".join(rnd.choices("abcdefghijklmnop", k=rnd.randint(2, 8))) for _ in range(n))
+
+
+def test_a_passage_of_51_words_in_two_documents_is_cut(spark):
+    rnd = random.Random(5)
+    shared = prose(rnd, 51)
+    assert len(shared) < 400
+    own = [prose(rnd, 80) for _ in range(4)]
+    rows = [(1, f"{own[0]}\n{shared}\n{own[1]}"), (2, f"{own[2]}\n{shared}\n{own[3]}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in cut_repeated_passages(spark, docs, "").collect()}
+    assert kept == {1: own[0] + own[1], 2: own[2] + own[3]}

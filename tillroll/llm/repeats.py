@@ -42,6 +42,9 @@ def run_widths(min_bytes: int) -> list[int]:
     if min_bytes < 24:
         raise ValueError("repeats shorter than 24 bytes can't be looked for")
     width = min(128, 1 << ((min_bytes // 3).bit_length() - 1))
+    # As many runs fit before a phrase end either way; wider ones leave fewer single windows.
+    reach = min_bytes - TRIGGER_BYTES + 1
+    width = min(128, reach // (reach // width))
     return [width, width // 8, 1] if width > 8 else [width, 1]
 
 
