@@ -31,11 +31,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; documents
-    without an id stay."""
-    groups = near_duplicates(docs, shingle_words=4, max_bits=4)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: the one with the smallest id, rows without
+    an id last.  Rows are told apart by a key of their own, as ids can repeat or be null."""
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "rows")
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"), shingle_words=4, max_bits=4)
+    first = F.min(F.struct(F.col("id").isNull(), "id", "key"))["key"].alias("key")
+    ids = rows.select("key", F.col("row.doc_id").alias("id"))
+    chosen = groups.select(F.col("doc_id").alias("key"), "component_id").join(ids, "key")
+    return rows.join(chosen.groupBy("component_id").agg(first).select("key"), "key", "left_semi").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import cut_repeated_passages
+from corpus_pipeline import cut_repeated_passages, keep_one_of_each_group
 
 
 def prose(rnd: random.Random, n: int) -> str:
@@ -21,3 +21,13 @@ def test_a_passage_of_51_words_in_two_documents_is_cut(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = {r.doc_id: r.text for r in cut_repeated_passages(spark, docs, "").collect()}
     assert kept == {1: own[0] + own[1], 2: own[2] + own[3]}
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rnd = random.Random(6)
+    a, b, c, d, e = (prose(rnd, 120) for _ in range(5))
+    rows = [(4, a), (4, a), (None, b), (None, b), (7, c), (3, c), (None, c), (4, d), (9, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(4, a), (None, b), (3, c), (4, d), (9, e)], key=str)
