@@ -87,3 +87,16 @@ def test_parser_takes_broken_markup():
     for source in ("<", "<p", "<!--", "<script>", "</p></div>", "<a b='>", "a<b>c", "<p>" * 5000 + "x", "<div>" * 5000 + "x"):
         parse(source)
     assert [t for t in parse("<td>a<td>b&lt;<br> c<p>d</td>").texts if t] == ["a", "b< c", "d"]
+
+
+def test_hidden_elements_without_an_end_tag_hide_no_text():
+    def texts(source):
+        return [t for t in parse(source).texts if t]
+
+    body = "<body><article><p>Some text.</p></article>"
+    assert texts(f"<head><title>x</title><meta charset=utf-8>{body}") == ["Some text."]
+    assert texts(f"<head><title>x</title><style>p {{}}</style></head>{body}") == ["Some text."]
+    for tag in ("title", "script", "style", "noscript", "object", "svg", "iframe"):
+        assert texts(f"<head><{tag}>x{body}") == ["Some text."]
+    assert texts(f"<object>x{body}<object>y</object>") == ["Some text."]
+    assert texts(f"<svg><svg>x</svg><p>y</p></svg><script>'<script><p>'</script>{body}") == ["Some text."]

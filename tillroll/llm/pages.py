@@ -33,15 +33,20 @@ BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html label legend li main menu nav ol option p "
     "pre search section select summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements whose content is never text of the page.
-HIDDEN = frozenset("script style head template noscript textarea iframe object svg canvas math".split())
+#: Elements whose content is never text of the page.  All that a head may hold is among
+#: them or empty, so the head itself, whose tags can be left out, needs no rule.
+HIDDEN = frozenset("script style title template noscript textarea iframe object svg canvas math".split())
+#: Hidden elements that end at the first end tag, whatever start tags stand before it.
+RAW = frozenset({"script", "style"})
 #: Open elements that the start of another one ends, up to the given limits.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
     "option": ({"option"}, {"select"}),
 }
-END_OF_HIDDEN = {tag: re.compile(rf"</{tag}\s*>|\Z", re.I) for tag in HIDDEN}
+HIDDEN_TAG = re.compile(rf"<(/?)({'|'.join(sorted(HIDDEN))})(?=[\s/>])(?![^<>]*/>)", re.I)
+#: Where a hidden element without an end tag ends.
+NEXT_ELEMENT = re.compile(rf"<(?:/?(?:head|{'|'.join(sorted(BLOCKS))})|{'|'.join(sorted(HIDDEN))})(?=[\s/>])|\Z", re.I)
 
 
 @dataclass
@@ -70,11 +75,26 @@ def text_evidence(text: str, linked: int, tag: str) -> list[str]:
     ]
 
 
+def ends_of_hidden(page: str) -> dict[int, int]:
+    """Where the hidden elements that have an end tag end, by the place of their start tag."""
+    ends: dict[int, int] = {}
+    begun: dict[str, list[int]] = {tag: [] for tag in HIDDEN}
+    for token in HIDDEN_TAG.finditer(page):
+        tag = token[2].lower()
+        if not token[1]:
+            begun[tag].append(token.start())
+        elif begun[tag]:
+            end = page.find(">", token.end()) + 1 or len(page)
+            ends.update((begun[tag].pop(), end) for _ in range(len(begun[tag]) if tag in RAW else 1))
+    return ends
+
+
 def parse(page: str) -> Tree:
     """Tree of a page's block elements and runs of text, however broken its markup."""
     tree = Tree()
     stack = [(tree.add(-1, ["tag:root"]), "root")]
     pieces, linked, links, at, match = [], 0, 0, 0, MARKUP.match
+    ends = ends_of_hidden(page)
 
     def end_run() -> None:
         nonlocal linked
@@ -96,7 +116,7 @@ def parse(page: str) -> Tree:
         tag, closing = tag.lower(), token[1] == "/"
         if tag in HIDDEN:
             if not closing and not token[3].endswith("/"):
-                at = END_OF_HIDDEN[tag].search(page, at).end()
+                at = ends.get(start) or NEXT_ELEMENT.search(page, at).start()
         elif tag == "a":
             links = 0 if closing else 1
         elif tag == "br":
