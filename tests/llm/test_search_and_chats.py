@@ -28,6 +28,13 @@ def test_top_scores_match_a_full_scan(spark):
     assert {q: sorted(v) for q, v in got.items()} == want
 
 
+def test_a_repeated_query_gets_all_its_places(spark):
+    rows = [(0, [1.0, 0.0])] * 2 + [(i, [i / 64, 1.0]) for i in range(1, 9)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_scores(vectors, F.col("vec_id") == 0, k=4).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in found] == [(1, 8), (2, 7), (3, 6), (4, 5)]
+
+
 def test_no_vectors_and_no_queries(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert top_scores(empty, F.col("vec_id") % 20 == 0).count() == 0

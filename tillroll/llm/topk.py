@@ -108,7 +108,8 @@ def top_scores(
     Queries are the rows for which ``is_query`` holds, candidates all rows with
     another id; ties go to the smaller id.  Vectors that are null or hold a null or
     non-finite component take no part, nor do rows without an id.  Shorter vectors
-    count as padded with zeros.  Repeated rows are candidates of their own.
+    count as padded with zeros.  Repeated rows are candidates of their own, but one
+    query: of different vectors with the same id, the smallest is searched for.
     """
     spark = vectors.sparkSession
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
@@ -139,7 +140,8 @@ def top_scores(
     part = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, blocks)))
 
     def search(block: int) -> DataFrame:
-        mine = measured.where(F.col("query") & (part == block)).select("vec_id", "embedding").toArrow()
+        queries = measured.where(F.col("query") & (part == block))
+        mine = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).toArrow()
         ids = mine.column("vec_id").to_numpy()
         shared = spark.sparkContext.broadcast(
             (ids, whole_numbers(mine.column("embedding").combine_chunks(), scale, size))
