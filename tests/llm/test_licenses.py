@@ -35,6 +35,23 @@ def test_own_and_inherited_licences(spark):
     ], key=str)
 
 
+def test_notices_of_several_lines(spark):
+    short = ["Redistribution and use in source and binary forms", "are permitted provided that conditions are met:",
+             "", "redistributions must retain the above copyright", "notice, this list and the disclaimer."]
+    other = "Permission is hereby granted, free of charge,\nto any person obtaining a copy of this software."
+    code = "\n".join(f"value{i} = call{i}(name{i})" for i in range(200))
+    files = [
+        (1, "a/x.c", "/*\n * Copyright 2020\n * " + "\n * ".join(short) + "\n */\n" + code),
+        (2, "a/x.py", "#!/bin/python\n" + "\n".join(f"# {x}" for x in short) + "\n\n" + code),
+        (3, "a/LICENSE", "Copyright 2021\n\n" + other),
+        (4, "a/y.py", code),
+        (5, "z.py", code),
+    ]
+    assert scan(spark, files, [("BSD", "\n".join(short)), ("MIT", other)]) == [
+        ("1", "BSD", "own"), ("2", "BSD", "own"), ("3", "MIT", "own"), ("4", "MIT", "inherited"), ("5", None, None),
+    ]
+
+
 def test_no_notices_and_no_files(spark):
     assert {x[1] for x in scan(spark, FILES, [])} == {None}
     assert scan(spark, [], NOTICES) == []

@@ -1,12 +1,13 @@
 """Licence scan of source trees: notices in files, and licences of directories.
 
-Each line of a file is compared to known notices by the cosine of their TF-IDF
+Lines are compared to notices of one line, and whole blocks (a file's header, the
+text of a licence file) to notices of several lines, by the cosine of their TF-IDF
 vectors.  A file without a notice of its own takes over the licence of the
 nearest directory above it that has a licence file.
 
-A line can only reach the wanted similarity if it shares one of a notice's
+A line or block can only reach the wanted similarity if it shares one of a notice's
 telling words: those left when the commonest words, which together carry too
-little of the notice's weight, are set aside.  Only such lines are taken apart.
+little of the notice's weight, are set aside.  Only such ones are taken apart.
 """
 
 from __future__ import annotations
@@ -14,7 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.common import stored
+
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
+#: Comments at the top of a file, with the white space between them.
+COMMENTS = r'(?s)\A(?:\s++|(?:#|//|--|;|%)[^\n]*+|/\*.*?\*/|<!--.*?-->|""".*?""")*+'
+#: Characters at the top of a file that may be a header without comment marks: about
+#: the lengths of short headers and of the permissive licences.
+TOPS = (600, 1100, 1600, 2400)
 
 
 def words(text: Column | str) -> Column:
@@ -22,12 +30,13 @@ def words(text: Column | str) -> Column:
 
 
 def weighted_notices(texts: DataFrame, notices: DataFrame) -> DataFrame:
-    """``(license, notice, word, idf, rare, weight)``, a unit vector per notice; ``rare`` is
-    the idf of words that no notice has.  Document frequencies count all ``texts``."""
+    """``(license, notice, block, word, idf, rare, weight)``, a unit vector per notice; ``block``
+    tells those of several lines, and ``rare`` is the idf of words that no notice has.  Document frequencies count all ``texts``."""
+    block = F.trim("text").contains("\n").alias("block")
     terms = notices.withColumn("notice", F.xxhash64("license", "text")).select(
-        "license", "notice", F.explode(words("text")).alias("word")
+        "license", "notice", block, F.explode(words("text")).alias("word")
     )
-    counted = terms.groupBy("license", "notice", "word").agg(F.count(F.lit(1)).alias("tf"))
+    counted = terms.groupBy("license", "notice", "block", "word").agg(F.count(F.lit(1)).alias("tf"))
     vocabulary = F.broadcast(terms.agg(F.collect_set("word").alias("vocabulary")))
     seen = (
         texts.crossJoin(vocabulary)
@@ -40,14 +49,14 @@ def weighted_notices(texts: DataFrame, notices: DataFrame) -> DataFrame:
     weighted = counted.join(seen, "word", "left").crossJoin(F.broadcast(total)).select("*", idf)
     norm = F.sqrt(F.sum((F.col("tf") * F.col("idf")) ** 2).over(Window.partitionBy("notice")))
     return weighted.select(
-        "license", "notice", "word", "idf", "rare", (F.col("tf") * F.col("idf") / norm).alias("weight")
+        "license", "notice", "block", "word", "idf", "rare", (F.col("tf") * F.col("idf") / norm).alias("weight")
     )
 
 
 def telling_words(notices: DataFrame, least: float) -> DataFrame:
     """One row with the words of which a line needs one to come near a notice."""
-    lightest = Window.partitionBy("notice").orderBy("weight", "word")
-    common = F.sum(F.col("weight") ** 2).over(lightest) < least**2 - 1e-9
+    commonest = Window.partitionBy("notice").orderBy("idf", "word")
+    common = F.sum(F.col("weight") ** 2).over(commonest) < least**2 - 1e-9
     return notices.withColumn("common", common).where(~F.col("common")).agg(
         F.collect_set("word").alias("telling")
     )
@@ -73,15 +82,30 @@ def similar_lines(lines: DataFrame, notices: DataFrame, least: float) -> DataFra
     return scored.where(F.col("score") >= least).groupBy("line").agg(best).select("line", "best.*")
 
 
+def blocks(text: Column | str, path: Column | str) -> Column:
+    """What may be a notice of several lines: the comments at the top, the top itself at
+    several lengths, and the whole text of a licence file."""
+    whole = F.when(F.element_at(F.split(path, "/"), -1).rlike(LICENCE_FILE), F.col(text))
+    tops = [F.substring(text, 1, n) for n in TOPS]
+    return F.array_distinct(F.array_compact(F.array(F.regexp_extract(text, COMMENTS, 0), *tops, whole)))
+
+
+def with_notices(parts: DataFrame, notices: DataFrame, least: float) -> DataFrame:
+    """``parts`` (lines or blocks, in column ``line``) that are similar to a notice."""
+    telling = F.broadcast(telling_words(notices, least))
+    near = parts.crossJoin(telling).where(F.arrays_overlap(words("line"), "telling")).drop("telling")
+    return near.join(similar_lines(near, notices, least), "line")
+
+
 def scan_licences(files: DataFrame, notices: DataFrame, least: float = 0.7) -> DataFrame:
     """The licence of every file, and where it comes from.
 
     ``files`` has ``file_id``, ``path`` (parts divided by ``/``) and ``text``;
-    ``notices`` has ``license`` and ``text``, a line each, and is small.  Returns
+    ``notices`` has ``license`` and ``text``, of one line or several, and is small.  Returns
     ``file_id``, ``path``, ``license``, ``score`` and ``origin``:
 
-    * ``own``: a line of the file has a cosine of ``least`` or more to a notice; the
-      most similar counts, and of equal ones the license last in the alphabet;
+    * ``own``: a line of the file, its header or, in a licence file, its whole text
+      has a cosine of ``least`` or more to a notice; the most similar counts, and of equal ones the license last in the alphabet;
     * ``inherited``: the nearest directory above has a licence file (named like
       LICENSE, COPYING or NOTICE) with a notice; the best notice there counts;
     * null: neither.
@@ -90,16 +114,14 @@ def scan_licences(files: DataFrame, notices: DataFrame, least: float = 0.7) -> D
     repeat are files of their own.  Without notices every license is null.
     """
     rows = files.select("file_id", F.coalesce("path", F.lit("")).alias("path"), "text")
-    weighted = weighted_notices(rows.select("text"), notices.where("text is not null"))
-    telling = F.broadcast(telling_words(weighted, least))
-    lines = (
-        rows.select("file_id", "path", F.explode(F.split("text", "\n")).alias("line"))
-        .crossJoin(telling)
-        .where(F.arrays_overlap(words("line"), "telling"))
-        .drop("telling")
-    )
+    weighted = stored(weighted_notices(rows.select("text"), notices.where("text is not null")), "notices")
+    lines = rows.select("file_id", "path", F.explode(F.split("text", "\n")).alias("line"))
+    whole = rows.select("file_id", "path", F.explode(blocks("text", "path")).alias("line"))
     best = F.max(F.struct("score", "license")).alias("best")
-    own = lines.join(similar_lines(lines, weighted, least), "line").groupBy("file_id", "path").agg(best)
+    similar = with_notices(lines, weighted.where("not block"), least).unionByName(
+        with_notices(whole, weighted.where("block"), least)
+    )
+    own = similar.groupBy("file_id", "path").agg(best)
     parts = F.split("path", "/")
     folder = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
     folders = own.where(F.element_at(parts, -1).rlike(LICENCE_FILE)).groupBy(folder.alias("folder")).agg(
