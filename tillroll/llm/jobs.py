@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.chats import format_chats
 from tillroll.llm.decontaminate import find_leaks
+from tillroll.llm.infill import fill_in_middle, restored_text
 from tillroll.llm.language import fit_languages, identify_languages
 from tillroll.llm.packing import pack_documents
+from tillroll.llm.phrases import collocations
 from tillroll.llm.quality import QualityModel, fit_quality, score_quality
 from tillroll.llm.repeats import without_repeats
+from tillroll.llm.shards import assign_shards
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.topk import top_scores
 
@@ -98,3 +101,33 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all others."""
     vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return top_scores(vectors, F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in eight shards of equal row counts."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return assign_shards(docs, 8).select(
+        "row.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document as a fill-in-the-middle text, with hashes of it and of the text rebuilt from it."""
+    made = fill_in_middle(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return made.select(
+        "row.doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations(table(spark, tables_dir, "documents").select("lang", "text"))
