@@ -23,19 +23,23 @@ from tillroll.llm.common import stored
 
 #: Characters that end a piece of text; no phrase reaches across them.
 BREAKS = ".,;:!?\n\x0b\x0c\r"
+#: Up to this size a table of frequent phrases is sent to all tasks.
+SMALL_TABLE_BYTES = 64 << 20
 
 
-def words_of(docs: DataFrame) -> DataFrame:
+def words_of(docs: DataFrame, parts: int | None = None) -> DataFrame:
     """``(lang, doc, pos, word)`` for every word; a break takes a position of its own, so
-    only words of the same piece are adjacent."""
+    only words of the same piece are adjacent.  With ``parts``, the rows are dealt by ``doc``."""
     plain = F.translate(
         F.coalesce("text", F.lit("")), ascii_uppercase + BREAKS + "\t", ascii_lowercase + "." * len(BREAKS) + " "
     )
-    tokens = F.array_remove(F.split(F.replace(plain, F.lit("."), F.lit(" . ")), " +"), "")
-    numbered = docs.select(
-        F.coalesce("lang", F.lit("und")).alias("lang"), F.monotonically_increasing_id().alias("doc"), tokens.alias("tokens")
+    texts = docs.select(
+        F.coalesce("lang", F.lit("und")).alias("lang"), F.monotonically_increasing_id().alias("doc"), plain.alias("text")
     )
-    return numbered.select("lang", "doc", F.posexplode("tokens").alias("pos", "word")).where("word <> '.'")
+    if parts:
+        texts = texts.repartition(parts, "doc")
+    tokens = F.array_remove(F.split(F.replace("text", F.lit("."), F.lit(" . ")), " +"), "")
+    return texts.select("lang", "doc", F.posexplode(tokens).alias("pos", "word")).where("word <> '.'")
 
 
 @contextmanager
@@ -50,15 +54,26 @@ def _joins_by_bucket(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def _of_frequent(rows: DataFrame, frequent: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """``(doc, pos, id)`` of the rows whose ``keys`` are in ``frequent``, dealt by document.
+
+    ``rows`` have to be dealt so already.  A small table of keys is sent to them, so that
+    they stay where they are; for a large one they travel to it and back.
+    """
+    size = frequent.agg(F.sum(32 + sum(F.octet_length(F.col(k).cast("string")) for k in keys))).first()[0] or 0
+    if size <= SMALL_TABLE_BYTES:
+        return rows.join(F.broadcast(frequent), keys).select("doc", "pos", "id")
+    return rows.join(frequent, keys).select("doc", "pos", "id").repartition(buckets, "doc")
+
+
 class _Occurrences:
-    """A sorted table ``(doc, pos, id)`` of the occurrences of frequent phrases of one length."""
+    """A sorted table ``(doc, pos, id)`` of the occurrences of frequent phrases of one length;
+    its rows have to be dealt by document into as many parts as there are ``buckets``."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, buckets: int):
         self.spark, self.name = rows.sparkSession, f"phrase_occurrences_{uuid.uuid4().hex}"
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            rows.repartition(buckets, "doc")
-            .write.bucketBy(buckets, "doc")
+            rows.write.bucketBy(buckets, "doc")
             .sortBy("doc", "pos")
             .option("compression", "zstd")
             .saveAsTable(self.name)
@@ -79,18 +94,19 @@ def frequent_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100)
     """All phrases of up to ``max_words`` words that occur ``min_count`` times or more in their
     language, as ``(lang, words, n_words, f)``, and ``(lang, n)``, the words of each language."""
     spark, keys = docs.sparkSession, ["lang", "word"]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = stored(words_of(docs).groupBy(*keys).agg(F.count(F.lit(1)).alias("f")), "word-counts")
     number = F.monotonically_increasing_id().alias("id")
     level = stored(counts.where(F.col("f") >= min_count).select(number, "lang", F.array("word").alias("words"), "f"), "phrases")
     found = [level]
     known = level.select("lang", F.col("words")[0].alias("word"), "id")
-    table = _Occurrences(words_of(docs).join(known, keys).select("doc", "pos", "id"))
+    table = _Occurrences(_of_frequent(words_of(docs, buckets), known, keys, buckets), buckets)
     for size in range(2, max_words + 1):
         with _joins_by_bucket(spark):
             pairs = table.adjacent().groupBy("left", "right").agg(F.count(F.lit(1)).alias("f"))
             pairs = stored(pairs.where(F.col("f") >= min_count).select(number, "left", "right", "f"), "pairs")
             if size < max_words:
-                longer = _Occurrences(table.adjacent().join(pairs, ["left", "right"]).select("doc", "pos", "id"))
+                longer = _Occurrences(_of_frequent(table.adjacent(), pairs, ["left", "right"], buckets), buckets)
                 table.drop()
                 table = longer
         left = level.select(F.col("id").alias("left"), "lang", F.col("words").alias("start"))
