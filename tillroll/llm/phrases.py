@@ -25,6 +25,8 @@ from tillroll.llm.common import stored
 BREAKS = ".,;:!?\n\x0b\x0c\r"
 #: Up to this size a table of frequent phrases is sent to all tasks.
 SMALL_TABLE_BYTES = 64 << 20
+#: Parts in which the phrases of one language are ranked before they meet.
+RANKING_PARTS = 64
 
 
 def words_of(docs: DataFrame, parts: int | None = None) -> DataFrame:
@@ -170,6 +172,11 @@ def collocations(
         " div (cast(l as decimal(19, 0)) * cast(r as decimal(19, 0)))"
     )
     best = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = best.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score").withColumn("rank", F.row_number().over(order))
+    scores = best.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # First the best of each part of a language, so that no task ranks all its phrases.
+    part = F.pmod(F.hash("phrase"), F.lit(RANKING_PARTS))
+    leading = scores.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order)))
+    leading = leading.where(F.col("rank") <= top)
+    ranked = leading.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
     return ranked.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
