@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.oracle import rows_of_spark
 from tillroll.operators import carts, sales
 from tillroll.plans.store import TableStore, adopt_tables
+from tillroll.schema import CART_EVENTS
 from tillroll.sources.tables import load_tables
 from tillroll.streaming import cart_state as cart_stream
 from tillroll.streaming import daily_sales as sales_stream
@@ -65,6 +67,43 @@ def test_cart_stream_out_of_order_with_restart(spark, sf_tiny, scratch_dir):
     _same(cart_stream.read_cart_state(spark, out), carts.cart_state(t))
 
 
+def _cart_events(spark, rows):
+    """Made-up events: (cart_id, seq, action, product_id, quantity, milk_type)."""
+    full = [(c, s, dt.datetime(2025, 1, 1), a, p, q, m, None) for c, s, a, p, q, m in rows]
+    return spark.createDataFrame(full, CART_EVENTS)
+
+
+def test_cart_stream_keeps_carts_without_an_id_and_late_events(spark, scratch_dir):
+    parts = [
+        [(None, 9, "remove", 1, None, "oat"), (None, 4, "add", 2, 3, None), (7, 23, "clear", None, None, None)],
+        [(None, 5, "add", 1, 2, "oat"), (None, 10, "add", 1, 4, "oat"), (None, 4, "add", 2, 3, None)],
+        [(7, 22, "add", 1, 1, None), (7, 25, "add", 1, None, None), (None, 11, "add", None, 1, None)],
+        [(7, 24, "remove", 1, None, None), (None, 12, "add", 2, 1, None), (8, 31, "add", 5, 1, None)],
+        [(None, 3, "clear", None, None, None), (None, 2, "add", 9, 1, None), (8, 32, "clear", None, None, None)],
+        [(None, 10, "clear", None, None, None)],
+    ]
+    source, out, ckpt = (os.path.join(scratch_dir, x) for x in ("src", "out", "ckpt"))
+    for rows in parts:  # A restart for each part.
+        _cart_events(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        cart_stream.start_cart_state_stream(spark, source, out, ckpt).awaitTermination()
+    every = _cart_events(spark, [row for rows in parts for row in rows])
+    _same(cart_stream.read_cart_state(spark, out), carts.cart_lines(every))
+    assert cart_stream.read_cart_state(spark, out).where("cart_id is null").count() == 1
+
+
+def test_idle_carts_expire_only_when_told_to(spark, scratch_dir):
+    # Days of the events of each batch by cart; cart 1 comes back in time, cart 2 doesn't.
+    days = [{1: 1, 2: 2}, {1: 5, 3: 6}, {1: 9, 3: 10}]
+    for idle_after, left in ((None, {1, 2, 3}), ("5 days", {1, 3})):
+        base = os.path.join(scratch_dir, str(idle_after))
+        source, out, ckpt = (os.path.join(base, x) for x in ("src", "out", "ckpt"))
+        for i, batch in enumerate(days):
+            rows = [(c, 10 * i + c, dt.datetime(2025, 1, d), "add", 1, 1, None, None) for c, d in batch.items()]
+            spark.createDataFrame(rows, CART_EVENTS).coalesce(1).write.mode("append").parquet(source)
+            cart_stream.start_cart_state_stream(spark, source, out, ckpt, idle_after=idle_after).awaitTermination()
+        assert {r.cart_id for r in cart_stream.read_cart_state(spark, out).collect()} == left
+
+
 def test_order_intake_stream_equals_batch(spark, sf_tiny, scratch_dir):
     t = load_tables(spark, sf_tiny)
     batch_store = TableStore(spark, os.path.join(scratch_dir, "batch"))

@@ -52,13 +52,13 @@ def cart_lines(events: DataFrame) -> DataFrame:
     )
     clears = (
         events.where(F.col("action") == F.lit("clear"))
-        .groupBy("cart_id")
+        .groupBy(F.col("cart_id").alias("_cart"))
         .agg(F.max("seq").alias("_cleared"))
     )
     a, r = adds.alias("a"), removes.alias("r")
     cond = [F.col(f"a.{c}").eqNullSafe(F.col(f"r.{c}")) for c in LINE]
     with_removes = a.join(r, cond, "left").select("a.*", "r._removed")
-    live = with_removes.join(clears, "cart_id", "left").where(
+    live = with_removes.join(clears, F.col("cart_id").eqNullSafe(F.col("_cart")), "left").where(
         F.col("seq") > F.greatest(
             F.coalesce("_removed", F.lit(-(1 << 62))), F.coalesce("_cleared", F.lit(-(1 << 62)))
         )

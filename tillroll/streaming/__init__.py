@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,3 +17,18 @@ def batch_name(spark: SparkSession, checkpoint_dir: str, batch_id: int) -> str:
     """
     stream = json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
     return f"stream-{stream}-{batch_id}"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, which map states and timers need.
+
+    A stream takes the setting with it when it starts; the session's own comes back after.
+    """
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -1,11 +1,15 @@
 """Open carts kept current while cart events arrive as a stream.
 
-Events of one cart may arrive in any order and more than once, so each cart's
-state keeps what the final answer depends on: the seq of its last clear, the
-seq of each line's last remove, and the adds still alive (seq and quantity).
-A late remove or clear prunes adds with a smaller seq; a late add below a
-known remove or clear is dropped; a repeated seq is ignored.  The state is one
-small JSON document per cart, bounded by the cart's live contents.
+Events of one cart may arrive in any order and more than once, so its state keeps
+what the answer depends on: the seq of the last clear, the seq of each line's last
+remove, and the adds still alive.  A late remove or clear prunes adds with a smaller
+seq, a late add below a known remove or clear is dropped, and a repeated seq changes
+nothing.  Adds and removes are map entries of their own in the state store, so a
+batch writes only those that it changes, however full the cart is.
+
+Carts stay for ever unless the stream is given a time after which idle ones expire.
+A timer then empties a cart whose newest event is that much older than the newest
+event of all carts; events that come later than that are too late to count.
 
 Every micro-batch emits the full current lines of each cart it touched (or an
 empty-cart marker) as one table-store commit named after the batch (a replay
@@ -15,126 +19,108 @@ that touched it.
 
 from __future__ import annotations
 
-import json
+import math
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tillroll.plans.store import TableStore
-from tillroll.streaming import batch_name
 from tillroll.schema import CART_EVENTS
+from tillroll.streaming import batch_name, rocksdb_state
 
-OUTPUT = T.StructType(
-    [
-        T.StructField("cart_id", T.LongType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("milk_type", T.StringType()),
-        T.StructField("ice_level", T.StringType()),
-        T.StructField("quantity", T.LongType()),
-        T.StructField("first_seq", T.LongType()),
-        T.StructField("is_empty", T.BooleanType()),
-    ]
-)
-STATE = T.StructType([T.StructField("doc", T.StringType())])
-
-
-def _none(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
-
-
-def apply_events(doc: dict, events: pd.DataFrame) -> dict:
-    """Fold a batch of one cart's events into its state document."""
-    clear = doc.get("clear")
-    removes: dict[str, int] = doc.get("removes", {})
-    adds: dict[str, dict[str, int | None]] = doc.get("adds", {})
-    cols = [events[c].tolist() for c in ("seq", "action", "product_id", "quantity",
-                                          "milk_type", "ice_level")]
-    for seq, action, pid, quantity, milk, ice in zip(*cols):
-        seq = int(seq)
-        if action == "clear":
-            clear = seq if clear is None else max(clear, seq)
+LINE = "product_id bigint, milk_type string, ice_level string"
+OUTPUT = f"cart_id bigint, {LINE}, quantity bigint, first_seq bigint, is_empty boolean"
+CartLine = Row(*(field.split()[0] for field in OUTPUT.split(", ")))
+
+
+def apply_events(cleared: float, removed: dict, added: dict, events: Iterator[Row]) -> tuple[float, dict, dict]:
+    """Fold events of one cart, in any order, into its last clear, removes and live adds.
+
+    ``removed`` maps a line (product and options) to the seq of its last remove, and
+    ``added`` a line with a seq to the quantity added; new dictionaries are returned.
+    """
+    removed, added = dict(removed), dict(added)
+    for event in events:
+        line = (event.product_id, event.milk_type, event.ice_level)
+        if event.action == "clear":
+            cleared = max(cleared, event.seq)
+        elif event.product_id is None:
             continue
-        pid = _none(pid)
-        line = json.dumps([None if pid is None else int(pid), _none(milk), _none(ice)])
-        if action == "remove":
-            removes[line] = seq if line not in removes else max(removes[line], seq)
-        elif action == "add" and pid is not None:
-            floor = max(x for x in (clear, removes.get(line)) if x is not None) if (
-                clear is not None or line in removes
-            ) else None
-            if floor is not None and seq <= floor:
-                continue
-            qty = _none(quantity)
-            adds.setdefault(line, {})[str(seq)] = None if qty is None else int(qty)
-    for line in list(adds):
-        floor = max([x for x in (clear, removes.get(line)) if x is not None], default=None)
-        if floor is not None:
-            adds[line] = {s: qty for s, qty in adds[line].items() if int(s) > floor}
-        if not adds[line]:
-            del adds[line]
-    if clear is not None:  # Earlier removes no longer matter.
-        removes = {line: seq for line, seq in removes.items() if seq > clear}
-    return {"clear": clear, "removes": removes, "adds": adds}
-
-
-def current_lines(cart_id: int, doc: dict) -> pd.DataFrame:
-    """The cart's live lines, or one empty-cart marker row."""
-    pids, milks, ices, qtys, firsts = [], [], [], [], []
-    for line, live in doc["adds"].items():
-        pid, milk, ice = json.loads(line)
-        known = [q for q in live.values() if q is not None]
-        pids.append(pid)
-        milks.append(milk)
-        ices.append(ice)
-        qtys.append(sum(known) if known else None)
-        firsts.append(min(map(int, live)))
-    empty = not pids
-    if empty:
-        pids, milks, ices, qtys, firsts = [None], [None], [None], [None], [None]
-    n = len(pids)
-    return pd.DataFrame(
-        {
-            "cart_id": pd.array([cart_id] * n, dtype="Int64"),
-            "product_id": pd.array(pids, dtype="Int64"),
-            "milk_type": pd.array(milks, dtype="string"),
-            "ice_level": pd.array(ices, dtype="string"),
-            "quantity": pd.array(qtys, dtype="Int64"),
-            "first_seq": pd.array(firsts, dtype="Int64"),
-            "is_empty": [empty] * n,
-        }
-    )
+        elif event.action == "remove":
+            removed[line] = (max(event.seq, *removed.get(line, (event.seq,))),)
+        elif event.action == "add":
+            added[(*line, event.seq)] = (event.quantity,)
+    removed = {line: last for line, last in removed.items() if last[0] > cleared}
+    live = {k: v for k, v in added.items() if k[3] > max(cleared, *removed.get(k[:3], (cleared,)))}
+    return cleared, removed, live
 
 
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-    cart_id = int(key[0])
-    doc = json.loads(state.get[0]) if state.exists else {}
-    for events in batches:
-        doc = apply_events(doc, events.sort_values("seq"))
-    state.update((json.dumps(doc),))
-    yield current_lines(cart_id, doc)
+def current_lines(cart_id: int | None, added: dict) -> Iterator[Row]:
+    """The cart's live lines, or one empty-cart marker row."""
+    lines: dict[tuple, list] = {}
+    for (*line, seq), (quantity,) in added.items():
+        lines.setdefault(tuple(line), []).append((seq, quantity))
+    for line, adds in lines.items():
+        known = [q for _, q in adds if q is not None]
+        yield CartLine(cart_id, *line, sum(known) if known else None, min(seq for seq, _ in adds), False)
+    if not lines:
+        yield CartLine(cart_id, None, None, None, None, None, True)
+
+
+class OpenCarts(StatefulProcessor):
+    """Keeps one cart per key; with ``expires``, until the watermark passes its newest event."""
+
+    def __init__(self, expires: bool = False):
+        self.expires = expires
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.cleared = handle.getValueState("cleared", "seq bigint")
+        self.removed = handle.getMapState("removed", LINE, "seq bigint")
+        self.added = handle.getMapState("added", f"{LINE}, seq bigint", "quantity bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        rows, stored = list(rows), self.cleared.get()
+        before = stored[0] if stored else -math.inf
+        removed, added = ({tuple(k): tuple(v) for k, v in m.iterator()} for m in (self.removed, self.added))
+        cleared, new_removed, new_added = apply_events(before, removed, added, rows)
+        if cleared != before:
+            self.cleared.update((cleared,))
+        for state, old, new in ((self.removed, removed, new_removed), (self.added, added, new_added)):
+            for gone in old.keys() - new.keys():
+                state.removeKey(gone)
+            for entry, value in new.items():
+                if old.get(entry) != value:
+                    state.updateValue(entry, value)
+        if self.expires:
+            timers = list(self.handle.listTimers())
+            for timer in timers:
+                self.handle.deleteTimer(timer)
+            self.handle.registerTimer(max([*timers, *(row.event_ms for row in rows)]))
+        yield from current_lines(key[0], new_added)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        for state in (self.cleared, self.removed, self.added):
+            state.clear()
+        yield from current_lines(key[0], {})
+
+    def close(self) -> None:
+        pass
 
 
-def cart_state_stream(events: DataFrame) -> DataFrame:
+def cart_state_stream(events: DataFrame, idle_after: str | None = None) -> DataFrame:
     """Streaming plan: per-cart state over an events stream."""
-    # Ship this module's code with the function, so executors need no install.
+    # Ship this module's code with the processor, so executors need no install.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return events.groupBy("cart_id").applyInPandasWithState(
-        _update, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    if not idle_after:
+        return events.groupBy("cart_id").transformWithState(OpenCarts(), OUTPUT, "Update", "None")
+    timed = events.withColumn("event_time", F.col("event_time").cast("timestamp"))
+    timed = timed.withColumn("event_ms", F.unix_millis("event_time")).withWatermark("event_time", idle_after)
+    return timed.groupBy("cart_id").transformWithState(OpenCarts(expires=True), OUTPUT, "Update", "EventTime")
 
 
 def start_cart_state_stream(
@@ -145,7 +131,12 @@ def start_cart_state_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     file_glob: str | None = None,
+    idle_after: str | None = None,
 ) -> StreamingQuery:
+    """Start the stream over Parquet files of cart_events arriving in ``source_dir``.
+
+    With ``idle_after`` (such as ``"30 days"``), carts without an event for so long become empty.
+    """
     reader = spark.readStream.schema(CART_EVENTS)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -162,22 +153,23 @@ def start_cart_state_stream(
         )
 
     writer = (
-        cart_state_stream(events)
+        cart_state_stream(events, idle_after)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write_batch)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with rocksdb_state(spark):
+        return writer.start()
 
 
 def read_cart_state(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current lines of every open cart from the stream's output."""
     out = TableStore(spark, output_dir).read("cart_lines")
-    newest = out.groupBy("cart_id").agg(F.max("batch_id").alias("batch_id"))
+    newest = out.groupBy(F.col("cart_id").alias("_cart")).agg(F.max("batch_id").alias("_batch"))
     return (
-        out.join(newest, ["cart_id", "batch_id"])
+        out.join(newest, F.col("cart_id").eqNullSafe(F.col("_cart")) & (F.col("batch_id") == F.col("_batch")))
         .where(~F.col("is_empty"))
         .select("cart_id", "product_id", "milk_type", "ice_level", "quantity", "first_seq")
     )
