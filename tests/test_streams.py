@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.oracle import rows_of_spark
 from tillroll.operators import carts, sales
 from tillroll.plans.store import TableStore, adopt_tables
-from tillroll.schema import CART_EVENTS
+from tillroll.schema import CART_EVENTS, SHOP_ORDERS
 from tillroll.sources.tables import load_tables
 from tillroll.streaming import cart_state as cart_stream
 from tillroll.streaming import daily_sales as sales_stream
@@ -55,6 +56,24 @@ def test_daily_sales_stream_with_restart(spark, sf_tiny, scratch_dir):
     _same(sales_stream.read_daily_sales(spark, out), want)
 
 
+def test_days_close_behind_the_watermark(spark, scratch_dir):
+    # Each batch: (order_id, day of January); the watermark of a batch follows from those before.
+    batches = [[(1, 1), (2, 10)], [(3, 1), (4, 9), (5, 10)], [(6, 20)], [(7, 10), (8, 18), (9, None)]]
+    counts = {None: {1: 2, 9: 1, 10: 3, 18: 1, 20: 1}, "3 days": {1: 1, 9: 1, 10: 2, 18: 1, 20: 1}}
+    for watermark, want in counts.items():
+        base = os.path.join(scratch_dir, str(watermark))
+        source, out, ckpt = (os.path.join(base, x) for x in ("src", "out", "ckpt"))
+        for batch in batches:
+            rows = [(i, 1, day and dt.datetime(2025, 1, day, 23), "cash", Decimal(i)) for i, day in batch]
+            spark.createDataFrame(rows, SHOP_ORDERS).coalesce(1).write.mode("append").parquet(source)
+            query = sales_stream.start_daily_sales_stream(spark, source, out, ckpt, watermark=watermark)
+            query.awaitTermination()
+        found = {r.order_date.day: r.order_count for r in sales_stream.read_daily_sales(spark, out).collect()}
+        assert found == want
+        kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]][-1]
+        assert kept == (2 if watermark else 5)
+
+
 def test_cart_stream_out_of_order_with_restart(spark, sf_tiny, scratch_dir):
     t = load_tables(spark, sf_tiny)
     # Shuffled slices: events of one cart arrive in any order and across batches.

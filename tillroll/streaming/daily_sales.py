@@ -2,9 +2,14 @@
 
 A streaming aggregation on the calendar day holds one state row per day (the
 state grows with the number of days, not with orders), so late orders of any
-age still update their day.  Each micro-batch writes the complete result to
-a table store as a commit named after the batch: a replayed batch finds its
-commit recorded and writes nothing, and readers see the newest commit.
+age still update their day, and each micro-batch writes the complete result.
+
+With a watermark, a day closes once an order has arrived that is dated more than that
+much later.  Its state goes, orders for it no longer count, and each micro-batch
+writes only the days that it changed.
+
+Results go to a table store as commits named after the batch: a replayed batch finds
+its commit recorded and writes nothing, and readers see each day's newest figures.
 """
 
 from __future__ import annotations
@@ -19,18 +24,23 @@ from tillroll.streaming import batch_name
 from tillroll.schema import SHOP_ORDERS
 
 
-def daily_sales_state(orders: DataFrame) -> DataFrame:
+def daily_sales_state(orders: DataFrame, watermark: str | None = None) -> DataFrame:
     """The streaming aggregate: one row per calendar day of order_date."""
+    dated = orders.where(F.col("order_date").isNotNull())
+    if watermark:
+        # The day itself is the event time, so that a whole day closes at once.
+        dated = dated.withColumn("day", F.to_date("order_date").cast("timestamp")).withWatermark("day", watermark)
+    else:
+        dated = dated.withColumn("day", F.to_date("order_date"))
     return (
-        orders.where(F.col("order_date").isNotNull())
-        .groupBy(F.to_date("order_date").alias("order_date"))
+        dated.groupBy("day")
         .agg(
             F.count(F.lit(1)).alias("order_count"),
             F.sum("total_amount").alias("_sum"),
             F.count("total_amount").alias("_n"),
         )
         .select(
-            "order_date",
+            F.to_date("day").alias("order_date"),
             "order_count",
             F.coalesce(F.col("_sum"), F.lit(0)).cast("decimal(22,2)").alias("total_sales"),
             F.coalesce(mean_of("_sum", "_n"), F.lit(0.0)).alias("avg_order_value"),
@@ -46,8 +56,12 @@ def start_daily_sales_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     file_glob: str | None = None,
+    watermark: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream over Parquet files of shop_orders arriving in ``source_dir``."""
+    """Start the stream over Parquet files of shop_orders arriving in ``source_dir``.
+
+    With a ``watermark`` (such as ``"30 days"``), days further back than that are closed.
+    """
     reader = spark.readStream.schema(SHOP_ORDERS)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -56,13 +70,16 @@ def start_daily_sales_stream(
     orders = reader.parquet(source_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.coalesce(1).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        # Without a watermark every batch holds all days; a new checkpoint starts the output anew.
+        mode = "append" if watermark and batch_id else "replace"
         TableStore(spark, output_dir).commit(
-            batch_name(spark, checkpoint_dir, batch_id), {"daily_sales": (batch.coalesce(1), "replace")}
+            batch_name(spark, checkpoint_dir, batch_id), {"daily_sales": (tagged, mode)}
         )
 
     writer = (
-        daily_sales_state(orders)
-        .writeStream.outputMode("complete")
+        daily_sales_state(orders, watermark)
+        .writeStream.outputMode("update" if watermark else "complete")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write_batch)
     )
@@ -72,5 +89,7 @@ def start_daily_sales_stream(
 
 
 def read_daily_sales(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest complete per-day result written by the stream."""
-    return TableStore(spark, output_dir).read("daily_sales")
+    """Each day's newest figures written by the stream."""
+    written = TableStore(spark, output_dir).read("daily_sales")
+    figures = F.struct("order_count", "total_sales", "avg_order_value")
+    return written.groupBy("order_date").agg(F.max_by(figures, "batch_id").alias("newest")).select("order_date", "newest.*")
