@@ -61,8 +61,23 @@ def date_bounds(ts: Column, start: DateLike = None, end: DateLike = None) -> Col
     return cond
 
 
+def _of_months(orders: DataFrame, lo: dt.date | None, hi: dt.date | None) -> DataFrame:
+    """Where orders are laid out by ``order_month``, read only the months of the range.
+
+    The column exists for this alone and goes afterwards.
+    """
+    if "order_month" not in orders.columns:
+        return orders
+    if lo is not None:
+        orders = orders.where(F.col("order_month") >= F.lit(lo.replace(day=1)))
+    if hi is not None:
+        orders = orders.where(F.col("order_month") <= F.lit(hi))
+    return orders.drop("order_month")
+
+
 def orders_in_range(orders: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Orders whose calendar date lies within optional inclusive bounds ('' = no bound)."""
+    orders = _of_months(orders, calendar_date(start), calendar_date(end))
     cond = date_bounds(F.col("order_date"), start, end)
     return orders if cond is None else orders.where(cond)
 
@@ -70,7 +85,7 @@ def orders_in_range(orders: DataFrame, start: DateLike = None, end: DateLike = N
 def orders_trailing(orders: DataFrame, as_of: DateLike, days: int) -> DataFrame:
     """Orders dated on or after ``as_of - days``; no upper bound, so future orders count."""
     first = calendar_date(as_of) - dt.timedelta(days=days)
-    return orders.where(F.col("order_date") >= day_start(first))
+    return _of_months(orders, first, None).where(F.col("order_date") >= day_start(first))
 
 
 def _day_aggregates(orders: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import baskets, carts, customers, fulfilment, generate, identity, members
 from tillroll.operators import orders, outlook, products, quality, sales, upkeep
 from tillroll.operators.numbering import ensure_checkpoint_dir
-from tillroll.plans import exports, sql
+from tillroll.plans import catalog, exports, sql
 from tillroll.plans.store import TableStore, adopt_tables, new_run_folder, publish_tables, version_stamp
 from tillroll.sources import loading
 from tillroll.sources.requests import parse_order_requests as _parse
@@ -498,6 +498,16 @@ def publish(spark, tables_dir) -> DataFrame:
     return publish_tables(_t(spark, tables_dir), run_folder(spark, "publish_tables"))
 
 
+def init_tables(spark, tables_dir) -> DataFrame:
+    database = "shop_" + version_stamp().replace("-", "_")
+    return catalog.create_tables(_t(spark, tables_dir), database, run_folder(spark, "init_tables"), STANDARD_NOW)
+
+
+def lay_out_orders(spark, tables_dir) -> DataFrame:
+    database = "reports_" + version_stamp().replace("-", "_")
+    return catalog.lay_out_orders(_t(spark, tables_dir), database, run_folder(spark, "lay_out_orders"))
+
+
 def load_shop_tables(spark, tables_dir) -> DataFrame:
     return loading.load_shop_tables(spark, tables_dir, run_folder(spark, "load_shop_tables"))
 

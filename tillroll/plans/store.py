@@ -24,9 +24,10 @@ import datetime as dt
 import json
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,6 +86,14 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def write_counted(df: DataFrame, write: Callable[[DataFrame], None], **figures: Column) -> dict:
+    """Call ``write`` on ``df`` and return the row count ``n`` and other ``figures`` of the
+    rows written, collected while they pass instead of by reading them back."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("n"), *(c.alias(name) for name, c in figures.items())))
+    return seen.get
+
+
 class TableStore:
     """Folder of versioned tables under ``root`` (any Hadoop file system)."""
 
@@ -199,17 +208,13 @@ class TableStore:
             path = f"{self.root}/{table}/commit={commit_id}.{attempt}"
             schema = _KNOWN.get(table, frame.schema)
             out = frame.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-            out.write.mode("errorifexists").options(**(options or {})).format(fmt).save(path)
-            written = self.spark.read.schema(schema).options(**(options or {})).format(fmt).load(
-                path
+            ids = {"max_key": F.max(schema.fields[0].name)} if table in ID_TABLES else {}
+            written = write_counted(
+                out,
+                lambda df: df.write.mode("errorifexists").options(**(options or {})).format(fmt).save(path),
+                **ids,
             )
-            if table in ID_TABLES:
-                stats = written.agg(
-                    F.count(F.lit(1)).alias("n"), F.max(schema.fields[0].name).alias("m")
-                ).first()
-                n, max_key = stats["n"], stats["m"]
-            else:
-                n, max_key = written.count(), None
+            n, max_key = written["n"], written.get("max_key")
             counts[table] = n
             records.append(
                 (commit_id, seq, table, path, mode, n, max_key, _now(), fmt, schema.json())

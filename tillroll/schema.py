@@ -159,6 +159,15 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "cart_events": (),
 }
 
+#: What a column holds when a new row leaves it out, as SQL.
+COLUMN_DEFAULTS: dict[str, dict[str, str]] = {
+    "customers": {"customer_type": "'regular'"},
+    "products": {"is_active": "'Y'"},
+    "members": {"registration_date": "localtimestamp()"},
+    "preferences": {"created_date": "localtimestamp()"},
+    "shop_orders": {"order_date": "localtimestamp()"},
+}
+
 #: Declared character limits of the stored text columns.
 LENGTH_LIMITS: dict[str, dict[str, int]] = {
     "customers": {"name": 100, "phone": 30, "email": 120, "address": 255, "customer_type": 10},

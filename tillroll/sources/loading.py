@@ -58,7 +58,7 @@ def load_shop_tables(
     ``partitionBy("load_status")``; the two partitions become the table and its
     quarantine in the store at ``out_root``, published together at the end.
     """
-    from tillroll.plans.store import TableStore, version_stamp
+    from tillroll.plans.store import TableStore, version_stamp, write_counted
 
     store = TableStore(spark, out_root)
     stamp = version_stamp()
@@ -68,30 +68,30 @@ def load_shop_tables(
         checked = classify(_read_checked(spark, in_root, name, fmt), name)
         status = F.when(F.col("_reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
         folder = f"{store.root}/_load/{name}/commit={stamp}"
-        checked.withColumn("load_status", status).write.partitionBy("load_status").mode(
-            "errorifexists"
-        ).parquet(folder)
-        written = spark.read.parquet(folder)
-        key = schema.fields[0].name
+        good = F.col("load_status") == F.lit("loaded")
+        key = F.col(schema.fields[0].name)
+        seen = write_counted(
+            checked.withColumn("load_status", status),
+            lambda df: df.write.partitionBy("load_status").mode("errorifexists").parquet(folder),
+            loaded=F.count_if(good),
+            loaded_key=F.max(F.when(good, key)),
+            rejected_key=F.max(F.when(~good, key)),
+        )
         stats = {
-            r.load_status: (r.n, r.m)
-            for r in written.groupBy("load_status")
-            .agg(F.count(F.lit(1)).alias("n"), F.max(key).alias("m"))
-            .collect()
+            "loaded": (seen["loaded"], seen["loaded_key"]),
+            "rejected": (seen["n"] - seen["loaded"], seen["rejected_key"]),
         }
-        bad_schema = written.drop("load_status").schema
         for table, part, sch in (
             (name, "loaded", schema),
-            (f"quarantine_{name}", "rejected", bad_schema),
+            (f"quarantine_{name}", "rejected", checked.schema),
         ):
             path = f"{folder}/load_status={part}"
-            n, m = stats.get(part, (0, None))
+            n, m = stats[part]
             if n == 0:
                 path = f"{folder}-empty-{part}"
                 spark.createDataFrame([], sch).write.mode("errorifexists").parquet(path)
             entries[table] = (path, "replace", "parquet", sch, n, m)
-        loaded, rejected = stats.get("loaded", (0, None))[0], stats.get("rejected", (0, None))[0]
-        rows.append((name, loaded + rejected, loaded, rejected))
+        rows.append((name, seen["n"], seen["loaded"], seen["n"] - seen["loaded"]))
     store.register(f"load-{stamp}", entries)
     return spark.createDataFrame(
         rows, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint"
