@@ -28,6 +28,23 @@ def test_top_scores_match_a_full_scan(spark):
     assert {q: sorted(v) for q, v in got.items()} == want
 
 
+def test_large_components_stay_exact(spark, monkeypatch):
+    """Far-apart vectors with close neighbours: rounded distances must not rule out a match."""
+    monkeypatch.setattr("tillroll.llm.topk.BLOCK_QUERIES", 7)
+    for size in (1_000, 150_000, 1_000_000):
+        rng = np.random.default_rng(size)
+        centres = rng.normal(0, size, (12, 8))
+        rows = [(i, (centres[i % 12] + rng.normal(0, 1, 8)).tolist()) for i in range(600)]
+        vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        got = {}
+        for r in top_scores(vectors, F.col("vec_id") % 20 == 0, k=20, scale=1).collect():
+            got.setdefault(r.query_id, {})[r["rank"]] = (r.vec_id, r.score)
+        whole = {i: [int(np.floor(x)) for x in v] for i, v in rows}
+        for q in range(0, 600, 20):
+            scored = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:20]
+            assert got[q] == {n: (i, -s) for n, (s, i) in enumerate(scored, 1)}
+
+
 def test_a_repeated_query_gets_all_its_places(spark):
     rows = [(0, [1.0, 0.0])] * 2 + [(i, [i / 64, 1.0]) for i in range(1, 9)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")

@@ -69,3 +69,12 @@ def test_index_connects_a_dense_group():
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_without_an_id_hold_their_group_together(spark, monkeypatch):
+    """A chain in which the middle text has no id, and a pair without any."""
+    codes = {"a": 0b0, "b": 0b1111, "c": 0b11111111, "d": 0xFFFFF << 40, "e": (0xFFFFF << 40) + 1, "f": 0xFFFF << 20}
+    prints = spark.createDataFrame([(9, codes["a"]), (None, codes["b"]), (5, codes["c"]), (None, codes["d"]), (None, codes["e"]), (1, codes["f"])], "doc_id long, fp long")
+    monkeypatch.setattr("tillroll.llm.simhash.fingerprints", lambda *_: prints)
+    found = {int(r.fingerprint, 16): r.component_id for r in near_duplicates(None).collect()}
+    assert found == {codes["a"]: 5, codes["b"]: 5, codes["c"]: 5, codes["d"]: None, codes["e"]: None, codes["f"]: 1}

@@ -81,12 +81,12 @@ class LanguageModel:
         return self.languages[best], float(share[best] / share.sum())
 
 
-def fit_languages(labelled: DataFrame, texts_each: int = 2_000, most_words: int = 60_000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, texts_each: int = 2_000, words_each: int = 15_000) -> LanguageModel:
     """Learn from ``(text, lang)`` rows; those with a null in either are left out.
 
     About ``texts_each`` texts of each language take part, chosen by a hash of the
-    text, and ``most_words`` words in all, the most frequent of each language.
-    Both bound what the driver gets and sends to the tasks.
+    text, and its ``words_each`` most frequent words.  Both bound what the driver gets
+    for a language and sends to the tasks; more languages don't shorten any vocabulary.
     """
     known = labelled.where("text is not null and lang is not null").select("text", F.col("lang").cast("string").alias("lang"))
     sizes = known.groupBy("lang").count()
@@ -109,7 +109,7 @@ def fit_languages(labelled: DataFrame, texts_each: int = 2_000, most_words: int
     counted = counted.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     languages = sorted(r.lang for r in sizes.select("lang").collect())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    top = counted.withColumn("rank", rank).where(F.col("rank") <= most_words // max(1, len(languages)))
+    top = counted.withColumn("rank", rank).where(F.col("rank") <= words_each)
     place = {lang: i for i, lang in enumerate(languages)}
     words: dict[str, np.ndarray] = {}
     parts: dict[str, np.ndarray] = {}

@@ -210,17 +210,13 @@ def near_duplicates(
     An empty table gives an empty result, and other columns are ignored.
     """
     prints = stored(fingerprints(docs, shingle_words, seed), "fingerprints")
-    nodes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("node")), "nodes")
-    links = near_links(nodes.select("fp"), max_bits).distinct()
-    edges = (
-        links.join(nodes.select(F.col("fp").alias("a"), F.col("node").alias("src")), "a")
-        .join(nodes.select(F.col("fp").alias("b"), F.col("node").alias("dst")), "b")
-        .select("src", "dst")
+    nodes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("id")), "nodes")
+    # Fingerprints are linked, not ids, so that texts without an id hold a group together too.
+    groups = connected_components(near_links(nodes.select("fp"), max_bits), "a", "b")
+    named = nodes.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
+        "fp", "id", F.coalesce("component", "fp").alias("group")
     )
-    groups = connected_components(edges)
-    named = nodes.join(groups, "node", "left").select(
-        "fp", F.coalesce("component", "node").alias("component_id")
-    )
-    return prints.join(named, "fp").select(
+    smallest = named.groupBy("group").agg(F.min("id").alias("component_id"))
+    return prints.join(named.join(smallest, "group").select("fp", "component_id"), "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )

@@ -49,11 +49,12 @@ class Best:
     def __init__(self, ids: np.ndarray, rows: np.ndarray, pivots: np.ndarray, k: int):
         self.ids, self.rows, self.table, self.k = ids, rows, distances(rows, pivots).astype(np.float32), k
         self.norms = (rows**2).sum(1)
+        self.longest_pivot = np.sqrt((pivots**2).sum(1).max())
         self.found = [(np.zeros(0), np.zeros(0, np.int64)) for _ in ids]
 
     def offer(self, ids: np.ndarray, rows: np.ndarray, table: np.ndarray) -> None:
         norms, columns = (rows**2).sum(1), np.ascontiguousarray(table.T, np.float32)
-        gap = np.empty(len(ids), np.float32)
+        gap, longest = np.empty(len(ids), np.float32), np.sqrt(norms.max(initial=0))
         # Whole numbers below 2^24, sums included, are exact in single precision too.
         small = norms.max(initial=0) * self.norms.max(initial=0) < 2.0**48
         queries, rows = (x.astype(np.float32 if small else np.float64) for x in (self.rows, rows))
@@ -63,9 +64,10 @@ class Best:
                 np.subtract(column, own, out=gap)
                 np.abs(gap, out=gap)
                 np.maximum(bound, gap, out=bound)
-            # Single-precision distances are off by less than one part in a million.
-            near = np.maximum(bound.astype(np.float64) * (1 - 1e-5) - 1e-2, 0)
-            self._evaluate(q, queries[q], ids, rows, (norms + self.norms[q] - near**2) / 2)
+            # Rounding makes distances wrong by less than a millionth of the vectors' lengths.
+            slack = 1e-2 + 1e-6 * (longest + self.longest_pivot + np.sqrt(self.norms[q]))
+            near = np.maximum(bound.astype(np.float64) * (1 - 1e-5) - slack, 0)
+            self._evaluate(q, queries[q], ids, rows, ((norms + self.norms[q]) * (1 + 1e-12) - near**2) / 2)
 
     def _evaluate(
         self, q: int, query: np.ndarray, ids: np.ndarray, rows: np.ndarray, limit: np.ndarray
@@ -160,11 +162,12 @@ def top_scores(
                     ["query_id", "vec_id", "score"],
                 )
 
-        candidates = measured.select("vec_id", "embedding", "pivots")
-        return candidates.mapInArrow(run, "query_id bigint, vec_id bigint, score bigint")
+        found = measured.select("vec_id", "embedding", "pivots").mapInArrow(run, "query_id bigint, vec_id bigint, score bigint")
+        ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        best = stored(ranked.select("query_id", "rank", "vec_id", "score"), "best-scores")
+        shared.unpersist()  # One block of queries is out at a time.
+        return best
 
-    nothing = spark.createDataFrame([], "query_id bigint, vec_id bigint, score bigint")
-    found = reduce(DataFrame.union, [search(b) for b in range(blocks)], nothing)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    nothing = spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
+    return reduce(DataFrame.union, [search(b) for b in range(blocks)], nothing)
