@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from tillroll.functions.sql import register_functions
 from tillroll.schema import STORED_TABLES
 from tillroll.sources.tables import Tables
 
@@ -26,7 +27,11 @@ GROUP BY c.category_name, date_trunc('MONTH', o.order_date)
 
 
 def run_sql(t: Tables, query: str, params: dict[str, Any] | None = None) -> DataFrame:
-    """Register the stored tables as temporary views and run ``query`` with ``params``."""
+    """Run ``query`` with ``params`` over the stored tables, which are its temporary views.
+
+    The shop's own expressions (``name_key``, ``format_money`` and so on) are SQL functions.
+    """
+    register_functions(t.spark)
     for name in STORED_TABLES:
         t[name].createOrReplaceTempView(name)
     return t.spark.sql(query, args=params or {})
