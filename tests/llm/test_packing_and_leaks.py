@@ -7,9 +7,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.decontaminate import SEEDS, find_leaks
+from tillroll.llm.decontaminate import SEEDS, find_leaks, words_of
 from tillroll.llm.packing import pack_documents
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -71,6 +72,47 @@ def test_leaks_are_found_despite_replaced_words(spark):
     assert {(r.row.doc_id, leak.item_id) for r in found for leak in r.leaks} == want
 
 
+def leaks_by_all_alignments(items: list[tuple], text: str | None) -> dict[int, float]:
+    """Lay every item over the text at every offset and compare word by word."""
+    words, best = words_of(text), {}
+    for item_id, item in items:
+        own = words_of(item)
+        window = min(13, len(own))
+        for offset in range(-len(own), len(words) + 1) if len(own) >= 4 else ():
+            for first in range(len(own) - window + 1):
+                places = range(first, first + window)
+                if 0 <= first + offset and places[-1] + offset < len(words):
+                    share = sum(own[p] == words[p + offset] for p in places) / window
+                    if share >= (0.8 if len(own) >= 8 else 1):
+                        best[item_id] = max(share, best.get(item_id, 0))
+    return best
+
+
+def test_leaks_equal_every_alignment(spark):
+    rnd = random.Random(12)
+    letters = "ab"
+    # Made-up words and Han characters; few different ones, so that many windows nearly agree.
+    items = [(i, " ".join(rnd.choices(letters, k=rnd.randint(1, 30)))) for i in range(12)]
+    items += [(20 + i, "".join(rnd.choices("天地玄黄宇宙洪荒", k=rnd.randint(2, 25)))) for i in range(8)]
+    texts = [None, "", "天", " ".join(rnd.choices(letters, k=400)), "x " * 20_000 + items[3][1]]
+    for _ in range(60):
+        parts = [rnd.choice(items)[1] if rnd.random() < 0.6 else " ".join(rnd.choices("abcd天地", k=9)) for _ in range(4)]
+        parts = [p.replace("a", "z", 1) if rnd.random() < 0.3 else p for p in parts]
+        texts.append(rnd.choice(["，", " ", "。\n"]).join(parts))
+    texts += texts[5:8]  # Repeated rows.
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        want = leaks_by_all_alignments(items, texts[r.row.doc_id]) if r.row.doc_id != 4 else {}
+        got = {x.item_id: x.agreement for x in r.leaks}
+        if r.row.doc_id == 4:
+            assert items[3][0] in got or len(words_of(items[3][1])) < 4
+        else:
+            assert got == want
+    assert find_leaks(docs.where("false"), docs.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
+
+
 def test_blocks_of_items_give_the_same_leaks(spark, monkeypatch):
     items = [(i, " ".join(f"k{i}x{j}" for j in range(20))) for i in range(9)]
     docs = spark.createDataFrame([(i, f"start {t} end") for i, t in items], "doc_id long, text string")

@@ -22,14 +22,18 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.common import with_columns_from_text
 
-WORDS = re.compile(r"\w+")
+#: Scripts written without spaces (Thai to Khmer, kana, Han): each character counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORDS = re.compile(f"[{UNSPACED}]|[^\\W{UNSPACED}]+")
 #: Word places that each seed compares.  In 8 to 13 words of which a fifth differ
 #: at most, one of these always finds its four words unchanged.
 SEEDS = ((0, 1, 2, 3), (0, 1, 2, 4))
 #: Words of an item that have to be found, and the share of them that must agree.
 WINDOW, AGREEMENT = 13, 0.8
-#: Items with fewer words are no evidence of a leak.
-LEAST_WORDS = 8
+#: From so many words on an item may differ in some; shorter ones have to stand in the text whole.
+LEAST_TOLERANT = 8
+#: Items with fewer words, such as a bare answer, are no evidence of a leak.
+LEAST_WORDS = 4
 BLOCK_ITEMS = 5_000
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
@@ -99,7 +103,7 @@ class SeedTable:
                 continue
             same = np.cumsum(np.r_[0, words[first:last] == ids[first + offset : last + offset]])
             agreement = float((same[window:] - same[:-window]).max() / window)
-            if agreement >= AGREEMENT:
+            if agreement >= (AGREEMENT if len(words) >= LEAST_TOLERANT else 1):
                 best[item] = max(best.get(item, 0.0), agreement)
         return [{"item_id": self.names[i], "agreement": a} for i, a in sorted(best.items())]
 
@@ -109,9 +113,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep_text: bool = False) -
 
     ``benchmark`` has ``item_id`` and ``text``.  An item is found if 80 % of any 13
     successive words of it (of all, if it has 8 to 12) stand in the text at the
-    same distances; case and punctuation don't count.  Shorter and null items are
-    never found, null and empty texts hold none, and repeated rows each get their
-    own list.  An empty benchmark leaves every list empty.
+    same distances; case and punctuation don't count.  Items of 4 to 7 words are found
+    where all their words stand together; shorter and null items never are.  In scripts
+    without spaces each character counts as a word.  Null and empty texts hold no item,
+    and repeated rows each get their own list.  An empty benchmark leaves every list empty.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("text is not null").distinct()
