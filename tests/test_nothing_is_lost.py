@@ -132,3 +132,27 @@ def test_lines_are_priced_from_the_catalog(spark):
     got = [(r.item_index, r.unit_price, r.line_amount) for r in orders.price_order_lines(t, parse_order_requests(t.order_requests)).orderBy("item_index").collect()]
     assert got[0] == (0, Decimal("15.25"), Decimal("30.50"))
     assert got[1] == (1, None, None) and got[2][1] == Decimal("20.00")
+
+
+def test_odd_order_bodies(spark):
+    """Bodies made up for the test, with what they should decode to; each is parsed once."""
+    nothing = (None, None)
+    bodies = {
+        '{"customer_id": "12", "items": [{"product_id": 1, "quantity": "2"}]} ': (12, [(1, 2, *nothing)]),
+        '{"customer_id": 1, "customer_id": 2, "items": []}': (2, []),
+        '{"items": [null, "x", {"product_id": "7", "coffee_options": {"milk_type": 3}}, {"coffee_options": "no"}]}':
+            (None, [(None, None, *nothing), (None, None, *nothing), (7, None, "3", None), (None, None, *nothing)]),
+        '\n{"customer_id": "", "items": null}\n': (None, []),
+        "{}": (None, []),
+    }
+    broken = ['{"a": 1} x', '{"a": 1}, {"b": 2}', '{"a": 1}, null', "[1]", "[{}]", "", " ", "null", "3", '{"items": {}}',
+              '{"items": "[1]"}', '{"items": 0}', '{"a": 1', "{}]", "], [", "{} // note"]
+    rows = [FX.order_request(i, body) for i, body in enumerate([*bodies, *broken])]
+    found = parse_order_requests(spark.createDataFrame(rows, S.ORDER_REQUESTS))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+    got = {r.request_id: r for r in found.collect()}
+    for i, (customer_id, items) in enumerate(bodies.values()):
+        flat = [(x.product_id, x.quantity, *x.coffee_options) for x in got[i]["items"]]
+        assert (got[i].malformed, got[i].customer_id, flat) == (False, customer_id, items)
+    for i, body in enumerate(broken, len(bodies)):
+        assert got[i].malformed and got[i]["items"] is None, body

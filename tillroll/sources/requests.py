@@ -1,47 +1,20 @@
 """Request feeds: de-duplication and decoding of raw order-request JSON.
 
 Feeds are delivered at least once, so every consumer first keeps one row per
-``request_id`` (copies are identical rows).  Order bodies are decoded with
-``from_json`` in two steps: scalar fields are read as text and converted with
-``try_cast`` so that ``""`` or a stray string in a numeric field becomes NULL
-instead of spoiling the whole body, and ``items`` is checked to be a JSON list
-before it is decoded.
+``request_id`` (copies are identical rows).  An order body is parsed once, into a
+VARIANT value, from which each field is taken as text and converted with ``try_cast``,
+so that ``""`` or a stray string in a numeric field becomes NULL instead of spoiling
+the whole body.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.schema import ORDER_BODY
+from tillroll.settings import setting
 
-_S = T.StringType()
-
-_RAW_BODY = T.StructType(
-    [
-        T.StructField("customer_id", _S),
-        T.StructField("customer_name", _S),
-        T.StructField("customer_phone", _S),
-        T.StructField("customer_email", _S),
-        T.StructField("customer_address", _S),
-        T.StructField("payment_method", _S),
-        T.StructField("force_regular", _S),
-        T.StructField("items", _S),
-        T.StructField("_corrupt", _S),
-    ]
-)
-
-_RAW_ITEM = T.StructType(
-    [
-        T.StructField("product_id", _S),
-        T.StructField("quantity", _S),
-        T.StructField(
-            "coffee_options",
-            T.StructType([T.StructField("milk_type", _S), T.StructField("ice_level", _S)]),
-        ),
-    ]
-)
 
 def distinct_requests(feed: DataFrame, key: str = "request_id") -> DataFrame:
     """One row per request id; repeated deliveries are identical copies."""
@@ -55,45 +28,45 @@ def parse_order_requests(order_requests: DataFrame) -> DataFrame:
     contact fields become '', an absent force_regular false, absent or null
     items an empty list; for malformed bodies every decoded column is NULL.
     """
-    reqs = distinct_requests(order_requests).select("request_id", "received_at", "body")
-    raw = F.from_json(
-        F.col("body"),
-        _RAW_BODY,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
-    )
-    stage = reqs.select("request_id", "received_at", "body", raw.alias("r"))
-    items_text = F.col("r.items")
-    items = F.from_json(items_text, T.ArrayType(_S))
-    # One object, with nothing but white space around it.
-    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
-    is_object = F.col("body").rlike(r"(?s)^\s*\{.*\}\s*$") & F.coalesce(alone, F.lit(False))
-    items_ok = items_text.isNull() | (
-        F.json_array_length(items_text).isNotNull() & items.isNotNull()
-    )
-    malformed = ~(
-        is_object & F.col("r").isNotNull() & F.col("r._corrupt").isNull() & items_ok
+    reqs = distinct_requests(order_requests)
+    # The parser stops after one value.  In a list with its own length behind it, a body that
+    # is more or less than one value gives another list, or none.
+    with setting(reqs.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        parsed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), F.length("body").cast("string"), F.lit("]")))
+        stage = reqs.select("request_id", "received_at", F.length("body").alias("length"), parsed.alias("v"))
+
+    def sent(name: str, kind: str = "string") -> Column:
+        return F.try_variant_get("v", f"$[0].{name}", kind)
+
+    def of_item(item: Column, path: str) -> Column:
+        return F.try_variant_get(item, f"$.{path}", "string")
+
+    alone = (F.size(F.try_variant_get("v", "$", "array<variant>")) == 2) & (
+        F.try_variant_get("v", "$[1]", "int") == F.col("length")
     )
+    is_object = F.try_variant_get("v", "$[0]", "map<string, variant>").isNotNull()
+    items, none_sent = sent("items", "array<variant>"), sent("items", "variant")
+    items_ok = items.isNotNull() | none_sent.isNull() | F.is_variant_null(none_sent)
+    malformed = ~F.coalesce(alone & is_object & items_ok, F.lit(False))
     typed_items = F.transform(
-        F.transform(
-            F.coalesce(items, F.array().cast("array<string>")), lambda e: F.from_json(e, _RAW_ITEM)
-        ),
+        F.coalesce(items, F.array().cast("array<variant>")),
         lambda e: F.struct(
-            e["product_id"].try_cast("bigint").alias("product_id"),
-            e["quantity"].try_cast("int").alias("quantity"),
+            of_item(e, "product_id").try_cast("bigint").alias("product_id"),
+            of_item(e, "quantity").try_cast("int").alias("quantity"),
             F.struct(
-                e["coffee_options"]["milk_type"].alias("milk_type"),
-                e["coffee_options"]["ice_level"].alias("ice_level"),
+                of_item(e, "coffee_options.milk_type").alias("milk_type"),
+                of_item(e, "coffee_options.ice_level").alias("ice_level"),
             ).alias("coffee_options"),
         ),
     )
     fields = {
-        "customer_id": F.col("r.customer_id").try_cast("bigint"),
-        "customer_name": F.col("r.customer_name"),
-        "customer_phone": F.coalesce(F.col("r.customer_phone"), F.lit("")),
-        "customer_email": F.coalesce(F.col("r.customer_email"), F.lit("")),
-        "customer_address": F.coalesce(F.col("r.customer_address"), F.lit("")),
-        "payment_method": F.col("r.payment_method"),
-        "force_regular": F.coalesce(F.col("r.force_regular").try_cast("boolean"), F.lit(False)),
+        "customer_id": sent("customer_id").try_cast("bigint"),
+        "customer_name": sent("customer_name"),
+        "customer_phone": F.coalesce(sent("customer_phone"), F.lit("")),
+        "customer_email": F.coalesce(sent("customer_email"), F.lit("")),
+        "customer_address": F.coalesce(sent("customer_address"), F.lit("")),
+        "payment_method": sent("payment_method"),
+        "force_regular": F.coalesce(sent("force_regular").try_cast("boolean"), F.lit(False)),
         "items": typed_items,
     }
     return stage.select(

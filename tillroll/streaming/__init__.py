@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from tillroll.settings import setting
+
 
 def batch_name(spark: SparkSession, checkpoint_dir: str, batch_id: int) -> str:
     """A commit id for one micro-batch of one stream.
@@ -19,16 +20,10 @@ def batch_name(spark: SparkSession, checkpoint_dir: str, batch_id: int) -> str:
     return f"stream-{stream}-{batch_id}"
 
 
-@contextmanager
-def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+def rocksdb_state(spark: SparkSession) -> AbstractContextManager[None]:
     """Streams started inside keep their state in RocksDB, which map states and timers need.
 
     A stream takes the setting with it when it starts; the session's own comes back after.
     """
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    return setting(spark, "spark.sql.streaming.stateStore.providerClass", provider)
