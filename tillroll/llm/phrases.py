@@ -11,8 +11,7 @@ parts are rare.  The tables are bucketed by document, so these joins move no row
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import stored
+from tillroll.settings import setting
 
 #: Characters that end a piece of text; no phrase reaches across them.
 BREAKS = ".,;:!?\n\x0b\x0c\r"
@@ -44,16 +44,9 @@ def words_of(docs: DataFrame, parts: int | None = None) -> DataFrame:
     return texts.select("lang", "doc", F.posexplode(tokens).alias("pos", "word")).where("word <> '.'")
 
 
-@contextmanager
-def _joins_by_bucket(spark: SparkSession) -> Iterator[None]:
+def _joins_by_bucket(spark: SparkSession) -> AbstractContextManager[None]:
     """Let joins on the document and more columns use the buckets of the document alone."""
-    name = "spark.sql.requireAllClusterKeysForCoPartition"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    return setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")
 
 
 def _of_frequent(rows: DataFrame, frequent: DataFrame, keys: list[str], buckets: int) -> DataFrame:
