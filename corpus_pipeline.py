@@ -25,7 +25,8 @@ PASSAGE_BYTES = 192
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.  Null and empty texts are judged like any
+    other, as an empty text; rows that repeat stay or go together."""
     scored = score_quality(docs, jobs.quality_model(spark, sf_dir), keep_text=True)
     return scored.where(F.col("score") >= jobs.GOOD).select("row.*")
 
@@ -49,13 +50,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which no benchmark item is found."""
+    """Documents in which no benchmark item is found.  Null and empty texts hold none and stay;
+    rows that repeat stay or go together."""
     found = find_leaks(docs, jobs.table(spark, sf_dir, "benchmark"), keep_text=True)
     return found.where(F.size("leaks") == 0).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents in sequences of 2048 tokens."""
+    """Pieces of documents in sequences of 2048 tokens.  A null or empty text is its end token
+    alone, and each of several equal rows is packed."""
     return pack_documents(docs, jobs.ranks_path(), 2048)
 
 

@@ -20,9 +20,9 @@ from tillroll.llm.common import stored
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
 #: Comments at the top of a file, with the white space between them.
 COMMENTS = r'(?s)\A(?:\s++|(?:#|//|--|;|%)[^\n]*+|/\*.*?\*/|<!--.*?-->|""".*?""")*+'
-#: Characters at the top of a file that may be a header without comment marks: about
-#: the lengths of short headers and of the permissive licences.
-TOPS = (600, 1100, 1600, 2400)
+#: Parts that files are dealt into, so that a line that most files share is scored in each
+#: of them instead of in one task.
+FILE_PARTS = 64
 
 
 def words(text: Column | str) -> Column:
@@ -62,39 +62,44 @@ def telling_words(notices: DataFrame, least: float) -> DataFrame:
     )
 
 
-def similar_lines(lines: DataFrame, notices: DataFrame, least: float) -> DataFrame:
-    """``(line, license, score)`` of distinct lines: the most similar notice."""
-    terms = lines.select("line").distinct().select("line", F.explode(words("line")).alias("word"))
-    counted = terms.groupBy("line", "word").agg(F.count(F.lit(1)).alias("tf"))
-    known = notices.select("word", "idf").distinct()
+def similar_parts(parts: DataFrame, notices: DataFrame, known: DataFrame, least: float) -> DataFrame:
+    """``(name, license, score)`` of the texts in ``parts`` (``name``, ``line``): the most
+    similar notice of each name.  ``known`` has the ``idf`` of the words of all notices."""
+    terms = parts.dropDuplicates(["name"]).select("name", F.explode(words("line")).alias("word"))
+    counted = terms.groupBy("name", "word").agg(F.count(F.lit(1)).alias("tf"))
     rare = notices.agg(F.first("rare").alias("rare"))
     weighted = counted.join(F.broadcast(known), "word", "left").crossJoin(F.broadcast(rare)).select(
-        "line", "word", (F.col("tf") * F.coalesce("idf", "rare")).alias("value")
+        "name", "word", (F.col("tf") * F.coalesce("idf", "rare")).alias("value")
     )
-    norms = weighted.groupBy("line").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
+    norms = weighted.groupBy("name").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
     dots = (
         weighted.join(F.broadcast(notices), "word")
-        .groupBy("line", "license", "notice")
+        .groupBy("name", "license", "notice")
         .agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))
     )
-    scored = dots.join(norms, "line").withColumn("score", F.col("dot") / F.col("norm"))
+    scored = dots.join(norms, "name").withColumn("score", F.round(F.col("dot") / F.col("norm"), 9))
     best = F.max(F.struct("score", "license")).alias("best")
-    return scored.where(F.col("score") >= least).groupBy("line").agg(best).select("line", "best.*")
+    return scored.where(F.col("score") >= least).groupBy("name").agg(best).select("name", "best.*")
 
 
-def blocks(text: Column | str, path: Column | str) -> Column:
-    """What may be a notice of several lines: the comments at the top, the top itself at
-    several lengths, and the whole text of a licence file."""
+def blocks(text: Column | str, path: Column | str, lengths: Column | str) -> Column:
+    """What may be a notice of several lines: the comments at the top, as much of the top as
+    each notice is long, and the whole text of a licence file."""
     whole = F.when(F.element_at(F.split(path, "/"), -1).rlike(LICENCE_FILE), F.col(text))
-    tops = [F.substring(text, 1, n) for n in TOPS]
-    return F.array_distinct(F.array_compact(F.array(F.regexp_extract(text, COMMENTS, 0), *tops, whole)))
+    tops = F.transform(lengths, lambda n: F.substring(text, F.lit(1), n))
+    return F.array_distinct(F.array_compact(F.concat(tops, F.array(F.regexp_extract(text, COMMENTS, 0), whole))))
 
 
-def with_notices(parts: DataFrame, notices: DataFrame, least: float) -> DataFrame:
-    """``parts`` (lines or blocks, in column ``line``) that are similar to a notice."""
+def with_telling_words(texts: DataFrame, column: str, notices: DataFrame, least: float) -> DataFrame:
+    """Rows of ``texts`` that have a word without which no notice can be near."""
     telling = F.broadcast(telling_words(notices, least))
-    near = parts.crossJoin(telling).where(F.arrays_overlap(words("line"), "telling")).drop("telling")
-    return near.join(similar_lines(near, notices, least), "line")
+    return texts.crossJoin(telling).where(F.arrays_overlap(words(column), "telling")).drop("telling")
+
+
+def with_notices(parts: DataFrame, notices: DataFrame, known: DataFrame, least: float) -> DataFrame:
+    """``parts`` (lines or blocks, in column ``line``) that are similar to a notice."""
+    near = with_telling_words(parts, "line", notices, least).withColumn("name", F.xxhash64("line", "part"))
+    return near.drop("line").join(similar_parts(near, notices, known, least), "name")
 
 
 def scan_licences(files: DataFrame, notices: DataFrame, least: float = 0.7) -> DataFrame:
@@ -104,7 +109,8 @@ def scan_licences(files: DataFrame, notices: DataFrame, least: float = 0.7) -> D
     ``notices`` has ``license`` and ``text``, of one line or several, and is small.  Returns
     ``file_id``, ``path``, ``license``, ``score`` and ``origin``:
 
-    * ``own``: a line of the file, its header or, in a licence file, its whole text
+    * ``own``: a line of the file, its header (comments, or as much of the top as a
+      notice is long) or, in a licence file, its whole text
       has a cosine of ``least`` or more to a notice; the most similar counts, and of equal ones the license last in the alphabet;
     * ``inherited``: the nearest directory above has a licence file (named like
       LICENSE, COPYING or NOTICE) with a notice; the best notice there counts;
@@ -115,13 +121,19 @@ def scan_licences(files: DataFrame, notices: DataFrame, least: float = 0.7) -> D
     """
     rows = files.select("file_id", F.coalesce("path", F.lit("")).alias("path"), "text")
     weighted = stored(weighted_notices(rows.select("text"), notices.where("text is not null")), "notices")
-    lines = rows.select("file_id", "path", F.explode(F.split("text", "\n")).alias("line"))
-    whole = rows.select("file_id", "path", F.explode(blocks("text", "path")).alias("line"))
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(FILE_PARTS)).alias("part")
+    hopeful = stored(with_telling_words(rows, "text", weighted, least).select("*", part), "hopeful")
+    lines = hopeful.select("file_id", "path", "part", F.explode(F.split("text", "\n")).alias("line"))
+    lengths = notices.where(F.trim("text").contains("\n")).agg(F.collect_set(F.length("text")).alias("lengths"))
+    whole = hopeful.crossJoin(F.broadcast(lengths)).select(
+        "file_id", "path", "part", F.explode(blocks("text", "path", "lengths")).alias("line")
+    )
     best = F.max(F.struct("score", "license")).alias("best")
-    similar = with_notices(lines, weighted.where("not block"), least).unionByName(
-        with_notices(whole, weighted.where("block"), least)
+    known = weighted.select("word", "idf").distinct()
+    similar = with_notices(lines, weighted.where("not block"), known, least).unionByName(
+        with_notices(whole, weighted.where("block"), known, least)
     )
-    own = similar.groupBy("file_id", "path").agg(best)
+    own = stored(similar.groupBy("file_id", "path").agg(best), "own")
     parts = F.split("path", "/")
     folder = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
     folders = own.where(F.element_at(parts, -1).rlike(LICENCE_FILE)).groupBy(folder.alias("folder")).agg(
