@@ -11,9 +11,11 @@ import string
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import fixture as FX
 from tillroll.operators import generate, identity, members, quality, sales
+from tillroll.plans.store import TableStore
 from tillroll.sources.requests import parse_order_requests
 from tillroll.sources.tables import load_tables
 
@@ -187,6 +189,26 @@ def test_append_customers(tables):
                                    else "regular")
 
 
+def test_ids_of_removed_newest_rows_do_not_return(spark, tables, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.commit("load", {name: (getattr(tables, name), "replace") for name in ("customers", "preferences")})
+    newest = tables.customers.agg({"customer_id": "max"}).first()[0]
+    newest_preference = tables.preferences.agg({"preference_id": "max"}).first()[0]
+    store.commit("remove", {
+        "customers": (tables.customers.where(F.col("customer_id") < newest - 5), "replace"),
+        "preferences": (tables.preferences.where(F.col("preference_id") < newest_preference - 5), "replace"),
+    })
+    left = tables.replace(customers=store.read("customers"), preferences=store.read("preferences"))
+    now, last = dt.datetime(2026, 1, 1), store.high_water("customers")
+    _, joined, _ = members.register_members(left, now, last)
+    _, added = members.append_customers(left, last)
+    for rows in (joined, added):
+        assert min(r.customer_id for r in rows.collect()) == newest + 1
+    merged = members.upsert_preferences(left, tables.preference_requests, now, store.high_water("preferences"))
+    ids = {r.preference_id for r in merged.collect()}
+    assert newest_preference + 1 in ids and newest_preference not in ids
+
+
 def test_preference_labels(spark):
     rows = [(1, 1, "milk_type", "oat", None), (2, 1, "ice_level", "light-ice", None),
             (3, 1, "payment_method", "wechat", None), (4, 1, "payment_method", "Card", None),

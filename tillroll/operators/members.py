@@ -21,7 +21,7 @@ from tillroll.functions.text import (
     preference_value_label,
 )
 from tillroll.operators.customers import order_aggregates
-from tillroll.operators.numbering import dense_ids, max_id
+from tillroll.operators.numbering import dense_ids, last_id
 from tillroll.sources.requests import distinct_requests
 from tillroll.sources.tables import Tables
 
@@ -263,11 +263,14 @@ def apply_preferences(t: Tables, lines: DataFrame, category: str = "Coffee") ->
     )
 
 
-def upsert_preferences(t: Tables, requests: DataFrame, now: str | dt.datetime) -> DataFrame:
+def upsert_preferences(
+    t: Tables, requests: DataFrame, now: str | dt.datetime, last_preference: int | None = None
+) -> DataFrame:
     """Next preferences table after merging change requests (last request wins).
 
     The oldest-id row of each (customer, type) key takes the new value and time;
-    keys without rows get a new row with an id above every existing one.
+    keys without rows get a new row with an id above every existing one, or above
+    ``last_preference``, the last id given out, that of removed rows included.
     """
     now_col = as_timestamp_literal(now)
     valid = distinct_requests(requests).where(
@@ -296,7 +299,7 @@ def upsert_preferences(t: Tables, requests: DataFrame, now: str | dt.datetime) -
         .alias("created_date"),
     )
     inserts = winners.join(firsts, ["customer_id", "preference_type"], "left_anti")
-    base = max_id(prefs, "preference_id")
+    base = last_id(prefs, "preference_id", known=last_preference)
     inserted = dense_ids(
         inserts.crossJoin(F.broadcast(base)), "_request", F.col("_base"), "preference_id"
     ).select(
@@ -325,18 +328,19 @@ def strict_iso_date(c: str) -> Column:
 
 
 def register_members(
-    t: Tables, now: str | dt.datetime
+    t: Tables, now: str | dt.datetime, last_customer: int | None = None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Registration results plus the customers and members rows to append.
 
     Valid requests (name, email and password present) get new customer ids in
-    request order; existing names or emails are not refused.
+    request order; existing names or emails are not refused.  Ids follow the largest
+    one, or ``last_customer``, the last id given out, that of removed rows included.
     """
     now_col = as_timestamp_literal(now)
     reqs = distinct_requests(t.signup_requests).where(F.col("kind") == F.lit("register"))
     valid = ~(is_blank("name") | is_blank("email") | is_blank("password"))
     reqs = reqs.withColumn("_valid", valid)
-    base = max_id(t.customers, "customer_id")
+    base = last_id(t.customers, "customer_id", known=last_customer)
     ids = dense_ids(
         reqs.where("_valid").select("request_id").crossJoin(F.broadcast(base)),
         "request_id",
@@ -370,14 +374,15 @@ def register_members(
     return results, new_customers, new_members
 
 
-def append_customers(t: Tables) -> tuple[DataFrame, DataFrame]:
+def append_customers(t: Tables, last_customer: int | None = None) -> tuple[DataFrame, DataFrame]:
     """New-customer requests under new ids, with no duplicate check.
 
     Returns (results per request, rows to append).  A NULL name creates nothing;
-    NULL contacts are stored as '' and a NULL type as 'regular'.
+    NULL contacts are stored as '' and a NULL type as 'regular'.  Ids follow the largest one,
+    or ``last_customer``, the last id given out, that of removed rows included.
     """
     reqs = distinct_requests(t.signup_requests).where(F.col("kind") == F.lit("customer"))
-    base = max_id(t.customers, "customer_id")
+    base = last_id(t.customers, "customer_id", known=last_customer)
     ids = dense_ids(
         reqs.where(F.col("name").isNotNull()).select("request_id").crossJoin(F.broadcast(base)),
         "request_id",

@@ -304,8 +304,8 @@ def apply_preferences(spark, tables_dir) -> DataFrame:
 def register_members(spark, tables_dir) -> DataFrame:
     """Register members and publish the next customers and members tables."""
     t = _t(spark, tables_dir)
-    results, new_customers, new_members = members.register_members(t, STANDARD_NOW)
     store = store_from_tables(spark, tables_dir, "register_members")
+    results, new_customers, new_members = members.register_members(t, STANDARD_NOW, store.high_water("customers"))
     store.commit(
         "register",
         {"customers": (new_customers, "append"), "members": (new_members, "append")},
@@ -316,8 +316,8 @@ def register_members(spark, tables_dir) -> DataFrame:
 def append_customers(spark, tables_dir) -> DataFrame:
     """Append new-customer requests and publish the next customers table."""
     t = _t(spark, tables_dir)
-    results, new_rows = members.append_customers(t)
     store = store_from_tables(spark, tables_dir, "append_customers")
+    results, new_rows = members.append_customers(t, store.high_water("customers"))
     store.commit("append", {"customers": (new_rows, "append")})
     return results
 
@@ -325,8 +325,8 @@ def append_customers(spark, tables_dir) -> DataFrame:
 def upsert_preferences(spark, tables_dir) -> DataFrame:
     """Merge preference requests; the next version is published, the old one kept."""
     t = _t(spark, tables_dir)
-    nxt = members.upsert_preferences(t, t.preference_requests, STANDARD_NOW)
     store = store_from_tables(spark, tables_dir, "upsert_preferences")
+    nxt = members.upsert_preferences(t, t.preference_requests, STANDARD_NOW, store.high_water("preferences"))
     store.commit("upsert", {"preferences": (nxt, "replace")})
     return store.read("preferences")
 
