@@ -9,11 +9,13 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.fixture import order_request, shop
 from tests.oracle import rows_of_spark
 from tillroll.operators import carts, sales
+from tillroll.plans import jobs
 from tillroll.plans.store import TableStore, adopt_tables
-from tillroll.schema import CART_EVENTS, SHOP_ORDERS
-from tillroll.sources.tables import load_tables
+from tillroll.schema import CART_EVENTS, ORDER_STATUS_CHANGES, SHOP_ORDERS, STORED_TABLES
+from tillroll.sources.tables import load_tables, table_path
 from tillroll.streaming import cart_state as cart_stream
 from tillroll.streaming import daily_sales as sales_stream
 from tillroll.streaming import order_intake as intake_stream
@@ -158,3 +160,23 @@ def test_redelivered_requests_are_handled_once(spark, sf_tiny, scratch_dir):
     results = TableStore(spark, store.root).read("intake_results")
     assert results.count() == results.select("request_id").distinct().count()
     assert results.count() == t.order_requests.select("request_id").distinct().count()
+
+
+def _write_folders(spark, root):
+    """Write made-up tables as folders of several files; returns them."""
+    seen = dt.datetime(2025, 4, 2)
+    cart_events = [(i % 3, i, seen, "add", i % 2, 1, None, None) for i in range(12)]
+    requests = [order_request(i, {"customer_name": f"Guest {i}", "items": [{"product_id": 1, "quantity": 1}]})
+                for i in range(4)]
+    t = shop(spark, cart_events=cart_events, order_requests=requests)
+    changes = spark.createDataFrame([(i, i % 3, "completed", seen) for i in range(6)],
+                                    "change_id bigint, order_id bigint, status string, changed_at timestamp_ntz")
+    t = t.replace(order_status_changes=changes.select(*ORDER_STATUS_CHANGES.names))
+    for name in (*STORED_TABLES, "cart_events", "order_requests", "order_status_changes"):
+        t[name].repartition(2).write.parquet(table_path(root, name))
+    return t
+
+
+def test_cart_stream_reads_a_table_of_several_files(spark, scratch_dir):
+    t = _write_folders(spark, os.path.join(scratch_dir, "tables"))
+    _same(jobs.stream_cart_state(spark, os.path.join(scratch_dir, "tables")), carts.cart_state(t))

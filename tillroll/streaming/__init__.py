@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,14 @@ from pyspark.sql import SparkSession
 from tillroll.settings import setting
 
 
+def table_source(root: str, name: str) -> str:
+    """The source of a stream over a stored table, be the table one file or a folder of files.
+
+    Streams take a folder or a pattern, not the path of a single file; the pattern matches both.
+    """
+    return os.path.join(root, f"{{{name}.parquet}}")
+
+
 def batch_name(spark: SparkSession, checkpoint_dir: str, batch_id: int) -> str:
     """A commit id for one micro-batch of one stream.
 

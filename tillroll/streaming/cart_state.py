@@ -21,8 +21,9 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +38,16 @@ OUTPUT = f"cart_id bigint, {LINE}, quantity bigint, first_seq bigint, is_empty b
 CartLine = Row(*(field.split()[0] for field in OUTPUT.split(", ")))
 
 
-def apply_events(cleared: float, removed: dict, added: dict, events: Iterator[Row]) -> tuple[float, dict, dict]:
-    """Fold events of one cart, in any order, into its last clear, removes and live adds.
+def apply_events(cart: dict, events: Iterable[Row] | pd.DataFrame) -> dict:
+    """Fold events of one cart, in any order, into what is kept of it; a new cart is ``{}``.
 
-    ``removed`` maps a line (product and options) to the seq of its last remove, and
-    ``added`` a line with a seq to the quantity added; new dictionaries are returned.
+    ``cleared`` is the seq of the last clear, ``removed`` maps a line (product and options)
+    to the seq of its last remove, and ``added`` a line with a seq to the quantity added.
     """
-    removed, added = dict(removed), dict(added)
+    if isinstance(events, pd.DataFrame):
+        events = events.astype(object).where(events.notna(), None).itertuples()
+    cleared = cart.get("cleared", -math.inf)
+    removed, added = dict(cart.get("removed", {})), dict(cart.get("added", {}))
     for event in events:
         line = (event.product_id, event.milk_type, event.ice_level)
         if event.action == "clear":
@@ -56,13 +60,13 @@ def apply_events(cleared: float, removed: dict, added: dict, events: Iterator[Ro
             added[(*line, event.seq)] = (event.quantity,)
     removed = {line: last for line, last in removed.items() if last[0] > cleared}
     live = {k: v for k, v in added.items() if k[3] > max(cleared, *removed.get(k[:3], (cleared,)))}
-    return cleared, removed, live
+    return {"cleared": cleared, "removed": removed, "added": live}
 
 
-def current_lines(cart_id: int | None, added: dict) -> Iterator[Row]:
+def line_rows(cart_id: int | None, cart: dict) -> Iterator[Row]:
     """The cart's live lines, or one empty-cart marker row."""
     lines: dict[tuple, list] = {}
-    for (*line, seq), (quantity,) in added.items():
+    for (*line, seq), (quantity,) in cart.get("added", {}).items():
         lines.setdefault(tuple(line), []).append((seq, quantity))
     for line, adds in lines.items():
         known = [q for _, q in adds if q is not None]
@@ -71,6 +75,11 @@ def current_lines(cart_id: int | None, added: dict) -> Iterator[Row]:
         yield CartLine(cart_id, None, None, None, None, None, True)
 
 
+def current_lines(cart_id: int | None, cart: dict) -> pd.DataFrame:
+    """The rows of ``line_rows`` as a frame."""
+    return pd.DataFrame(list(line_rows(cart_id, cart)), columns=list(CartLine), dtype=object)
+
+
 class OpenCarts(StatefulProcessor):
     """Keeps one cart per key; with ``expires``, until the watermark passes its newest event."""
 
@@ -85,28 +94,29 @@ class OpenCarts(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         rows, stored = list(rows), self.cleared.get()
-        before = stored[0] if stored else -math.inf
-        removed, added = ({tuple(k): tuple(v) for k, v in m.iterator()} for m in (self.removed, self.added))
-        cleared, new_removed, new_added = apply_events(before, removed, added, rows)
-        if cleared != before:
-            self.cleared.update((cleared,))
-        for state, old, new in ((self.removed, removed, new_removed), (self.added, added, new_added)):
-            for gone in old.keys() - new.keys():
+        maps = {"removed": self.removed, "added": self.added}
+        before = {name: {tuple(k): tuple(v) for k, v in state.iterator()} for name, state in maps.items()}
+        before["cleared"] = stored[0] if stored else -math.inf
+        after = apply_events(before, rows)
+        if after["cleared"] != before["cleared"]:
+            self.cleared.update((after["cleared"],))
+        for name, state in maps.items():
+            for gone in before[name].keys() - after[name].keys():
                 state.removeKey(gone)
-            for entry, value in new.items():
-                if old.get(entry) != value:
+            for entry, value in after[name].items():
+                if before[name].get(entry) != value:
                     state.updateValue(entry, value)
         if self.expires:
             timers = list(self.handle.listTimers())
             for timer in timers:
                 self.handle.deleteTimer(timer)
             self.handle.registerTimer(max([*timers, *(row.event_ms for row in rows)]))
-        yield from current_lines(key[0], new_added)
+        yield from line_rows(key[0], after)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         for state in (self.cleared, self.removed, self.added):
             state.clear()
-        yield from current_lines(key[0], {})
+        yield from line_rows(key[0], {})
 
     def close(self) -> None:
         pass
