@@ -180,3 +180,11 @@ def _write_folders(spark, root):
 def test_cart_stream_reads_a_table_of_several_files(spark, scratch_dir):
     t = _write_folders(spark, os.path.join(scratch_dir, "tables"))
     _same(jobs.stream_cart_state(spark, os.path.join(scratch_dir, "tables")), carts.cart_state(t))
+
+
+def test_other_streams_read_tables_of_several_files(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "tables")
+    t = _write_folders(spark, root)
+    _same(jobs.stream_daily_sales(spark, root), sales.daily_sales(t).where("order_date is not null"))
+    assert jobs.stream_order_status(spark, root).count() == 3
+    assert jobs.stream_order_intake(spark, root).count() == 4
