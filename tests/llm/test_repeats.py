@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
 import pytest
 
+from tillroll.llm.jobs import repeated_text
 from tillroll.llm.repeats import without_repeats
 
 
@@ -59,3 +61,13 @@ def test_text_output_drops_halved_characters(spark):
 
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_job_returns_the_text_that_is_left(spark, scratch_dir):
+    shared = "".join(chr(97 + i * i % 23) + str(i) for i in range(150)) + "é"
+    rows = [(1, "start " + shared + " end"), (2, shared), (3, None), (4, "é alone"), (5, "ê" + shared[:-1] + "è")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {r.doc_id: r for r in repeated_text(spark, scratch_dir).collect()}
+    # The last text shares the first byte of its last letter, too.
+    assert {i: r.text for i, r in found.items()} == {1: "start  end", 2: "", 3: "", 4: "é alone", 5: "ê\ufffd"}
+    assert found[1].kept_sha256 == hashlib.sha256(b"start  end").hexdigest()
